@@ -8,7 +8,7 @@ outputs persist the ones they reuse (see the jobs in ``termwise.plans``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,21 +16,59 @@ from termwise.operators import cleaning, model
 from termwise.sources.raw import RawTables
 
 
-@dataclass
 class CleanModel:
-    raw: RawTables
-    students: DataFrame
-    courses: DataFrame
-    all_enrollments: DataFrame
-    enrollments: DataFrame
-    grades: DataFrame
-    attendance: DataFrame
-    grade_summary: DataFrame
-    attendance_summary: DataFrame
-    aligned_grade_summary: DataFrame
-    aligned_attendance_summary: DataFrame
-    master: DataFrame
-    extras: dict = field(default_factory=dict)
+    """Clean tables of one raw dataset. Each table is planned on first use,
+    so a job pays only for the plans it needs."""
+
+    def __init__(self, raw: RawTables):
+        self.raw = raw
+
+    @cached_property
+    def students(self) -> DataFrame:
+        return cleaning.clean_students(self.raw.students)
+
+    @cached_property
+    def courses(self) -> DataFrame:
+        return cleaning.clean_courses(self.raw.courses)
+
+    @cached_property
+    def all_enrollments(self) -> DataFrame:
+        """Clean enrollments, unknown students and courses included."""
+        return cleaning.clean_enrollments(self.raw.enrollments)
+
+    @cached_property
+    def enrollments(self) -> DataFrame:
+        """Clean enrollments of known students and courses."""
+        return model.enforce_references(self.all_enrollments, self.students, self.courses)
+
+    @cached_property
+    def grades(self) -> DataFrame:
+        return cleaning.clean_grades(self.raw.grades)
+
+    @cached_property
+    def attendance(self) -> DataFrame:
+        return cleaning.clean_attendance(self.raw.attendance)
+
+    @cached_property
+    def grade_summary(self) -> DataFrame:
+        return model.grade_summary(self.grades)
+
+    @cached_property
+    def attendance_summary(self) -> DataFrame:
+        return model.attendance_summary(self.attendance)
+
+    @cached_property
+    def aligned_grade_summary(self) -> DataFrame:
+        return model.align_summary(self.grade_summary, self.enrollments)
+
+    @cached_property
+    def aligned_attendance_summary(self) -> DataFrame:
+        return model.align_summary(self.attendance_summary, self.enrollments)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return model.performance_master(
+            self.enrollments, self.grade_summary, self.attendance_summary, self.students, self.courses)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """The eight tables the cleaning job writes, by output name."""
@@ -47,25 +85,4 @@ class CleanModel:
 
 
 def build_model(raw: RawTables) -> CleanModel:
-    students = cleaning.clean_students(raw.students)
-    courses = cleaning.clean_courses(raw.courses)
-    all_enrollments = cleaning.clean_enrollments(raw.enrollments)
-    enrollments = model.enforce_references(all_enrollments, students, courses)
-    grades = cleaning.clean_grades(raw.grades)
-    attendance = cleaning.clean_attendance(raw.attendance)
-    grade_sum = model.grade_summary(grades)
-    attendance_sum = model.attendance_summary(attendance)
-    return CleanModel(
-        raw=raw,
-        students=students,
-        courses=courses,
-        all_enrollments=all_enrollments,
-        enrollments=enrollments,
-        grades=grades,
-        attendance=attendance,
-        grade_summary=grade_sum,
-        attendance_summary=attendance_sum,
-        aligned_grade_summary=model.align_summary(grade_sum, enrollments),
-        aligned_attendance_summary=model.align_summary(attendance_sum, enrollments),
-        master=model.performance_master(enrollments, grade_sum, attendance_sum, students, courses),
-    )
+    return CleanModel(raw)
