@@ -228,3 +228,10 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     return profiling.year_coverage(raw.enrollments, raw.grades, raw.attendance)
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.plans.jobs import stage_row_counts as counts
+
+    m = load_model(spark, data_dir)
+    return counts(m.raw, m)
