@@ -55,12 +55,14 @@ def in_range(c: Column, lo: float, hi: float) -> Column:
 def tolerant_date(c: Column) -> Column:
     """Date from messy text: trim, turn '/' into '-', take the first yyyy-MM-dd
     found anywhere and keep it only when it is a real calendar date."""
-    normalized = F.regexp_replace(F.trim(_as_text(c)), "/", "-")
+    normalized = F.translate(F.trim(_as_text(c)), "/", "-")
     found = F.regexp_extract(normalized, DATE_SHAPE, 1)
-    return F.when(found != "", F.try_to_date(found, "yyyy-MM-dd"))
+    # The text is already in the yyyy-MM-dd shape, so a plain cast reads it;
+    # impossible dates such as 2023-02-30 become NULL.
+    return F.when(found != "", found.try_cast("date"))
 
 
 def strict_date(c: Column) -> Column:
     """Date only when the whole text is exactly yyyy-MM-dd and a real date."""
     text = _as_text(c)
-    return F.when(text.rlike(EXACT_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(EXACT_DATE_SHAPE), text.try_cast("date"))

@@ -62,14 +62,28 @@ def _locate(base: str, name: str, fmt: str) -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
+def spread_to_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits.
+
+    Raw exports sometimes arrive as a few large unsplittable files; parsing
+    their text is CPU work that should not run in one or two tasks. When the
+    scan already has at least as many splits as the cluster has cores (the
+    usual case for large inputs), the plan is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw table, its known columns only."""
     cols = RAW_COLUMNS[name]
     if fmt == "csv":
-        return read_text_csv(spark, _locate(base, name, "csv"), cols)
+        return spread_to_parallelism(read_text_csv(spark, _locate(base, name, "csv"), cols))
     df = spark.read.parquet(_locate(base, name, "parquet"))
     present = [c for c in cols if c in df.columns]
-    return df.select(*present)
+    return spread_to_parallelism(df.select(*present))
 
 
 def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RawTables:
