@@ -235,3 +235,47 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = load_model(spark, data_dir)
     return counts(m.raw, m)
+
+
+# Deliberate faults and renumbering (shown with the fault rates the scale-up uses) --------
+
+DEFAULT_SEED = 42
+
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from termwise.sources.raw import read_raw_table
+
+    return read_raw_table(spark, data_dir, name)
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import faults
+
+    return faults.inject_nulls(_raw(spark, data_dir, "grades"), "Score", 0.02, DEFAULT_SEED, ["GradeID"])
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import faults
+
+    return faults.inject_duplicates(_raw(spark, data_dir, "attendance"), 0.01, DEFAULT_SEED, ["AttendanceID"])
+
+
+def inject_case_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import faults
+
+    return faults.inject_case_noise(_raw(spark, data_dir, "attendance"), "AttendanceStatus", 0.03, DEFAULT_SEED,
+                                    ["AttendanceID"])
+
+
+def inject_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import faults
+
+    return faults.inject_bad_values(_raw(spark, data_dir, "grades"), "Score", 0.01, ["-10", "-5", "105", "120"],
+                                    DEFAULT_SEED, ["GradeID"])
+
+
+def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import faults
+
+    att = _raw(spark, data_dir, "attendance")
+    return faults.assign_dense_ids(att, "AttendanceID", ["RecordedAt", "AttendanceID"], start=1)
