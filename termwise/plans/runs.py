@@ -279,3 +279,50 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     att = _raw(spark, data_dir, "attendance")
     return faults.assign_dense_ids(att, "AttendanceID", ["RecordedAt", "AttendanceID"], start=1)
+
+
+# Scaling a seed dataset up (the raw tables serve as the seed) ------------------------
+
+def _seed(spark: SparkSession, data_dir: str):
+    raw = read_raw_tables(spark, data_dir)
+    seed_enrollments = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
+    return raw, seed_enrollments
+
+
+def expand_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doubles the seed student table."""
+    from termwise.operators import expand
+
+    students = read_raw_tables(spark, data_dir).students
+    return expand.expand_students(students, 2 * students.count(), DEFAULT_SEED)
+
+
+def expand_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doubles the seed course catalogue."""
+    from termwise.operators import expand
+
+    courses = read_raw_tables(spark, data_dir).courses
+    return expand.expand_courses(courses, 2 * courses.count(), DEFAULT_SEED)
+
+
+def expand_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import expand
+
+    raw, seed_enrollments = _seed(spark, data_dir)
+    return expand.expand_enrollments(raw.students, raw.courses, seed_enrollments, DEFAULT_SEED)
+
+
+def expand_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import expand
+
+    raw, seed_enrollments = _seed(spark, data_dir)
+    types = [r[0] for r in profiling.assignment_types(raw.grades).collect()]
+    return expand.expand_grades(seed_enrollments, raw.students, sorted(types), DEFAULT_SEED)
+
+
+def expand_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from termwise.operators import expand
+
+    raw, seed_enrollments = _seed(spark, data_dir)
+    rate = profiling.baseline_present_rate(raw.attendance).first()[0]
+    return expand.expand_attendance(seed_enrollments, raw.students, rate, DEFAULT_SEED)
