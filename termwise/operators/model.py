@@ -1,4 +1,4 @@
-"""Per-term summaries, reference checks and the enrollment master table.
+"""Per-term summaries, referential-integrity checks and the enrollment master table.
 
 Events reach enrollments through the term key (student, course, year,
 semester, term name): each event's term comes from its date. Events are

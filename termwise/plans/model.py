@@ -1,6 +1,6 @@
 """The cleaned data model of one raw dataset, built lazily.
 
-``build_model`` wires the cleaners, the reference check, the per-term
+``build_model`` wires the cleaners, the referential-integrity check, the per-term
 summaries and the enrollment master into one set of DataFrames that share
 their upstream plans. Nothing runs until an action; callers that use several
 outputs persist the ones they reuse (see the jobs in ``termwise.plans``).
