@@ -56,10 +56,9 @@ def tolerant_date(c: Column) -> Column:
     """Date from messy text: trim, turn '/' into '-', take the first yyyy-MM-dd
     found anywhere and keep it only when it is a real calendar date."""
     normalized = F.translate(F.trim(_as_text(c)), "/", "-")
-    found = F.regexp_extract(normalized, DATE_SHAPE, 1)
-    # The text is already in the yyyy-MM-dd shape, so a plain cast reads it;
-    # impossible dates such as 2023-02-30 become NULL.
-    return F.when(found != "", found.try_cast("date"))
+    # The extracted text is empty or in the yyyy-MM-dd shape, so a plain cast
+    # reads it; empty text and impossible dates such as 2023-02-30 become NULL.
+    return F.regexp_extract(normalized, DATE_SHAPE, 1).try_cast("date")
 
 
 def strict_date(c: Column) -> Column:

@@ -116,10 +116,17 @@ def preferred_courses(students: DataFrame, courses: DataFrame) -> DataFrame:
     """Every (student, course) where the student's major equals the course's department.
 
     An equi-join on major = department; students with a NULL major match nothing.
+    There are only a handful of departments, so a shuffle on the department
+    would put each department's students in one task: the catalogue side is
+    broadcast when it is measured to be small, and otherwise the students are
+    salted over many tasks (see ``termwise.operators.joins``).
     """
+    from termwise.operators.joins import join_dimension
+
     s = students.select("student_id", F.col("major").alias("department")).filter(F.col("department").isNotNull())
     c = courses.select("course_id", "department").filter(F.col("department").isNotNull())
-    return s.join(c, "department", "inner").select("student_id", "course_id", "department")
+    return join_dimension(s, c, ["department"], "inner", salt_source=["student_id"]).select(
+        "student_id", "course_id", "department")
 
 
 def term_load(enrollments: DataFrame) -> DataFrame:

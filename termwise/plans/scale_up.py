@@ -33,7 +33,7 @@ BAD_ATTENDANCE_DATES = ("2025/15/02", "wrong_date", "2022-02-31")
 def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target_students: int,
                      target_courses: int, seed: int = 42) -> DataFrame:
     """Write five grown, deliberately dirty raw tables; returns (table_name, row_count)."""
-    raw = read_raw_tables(spark, seed_dir)
+    raw = read_raw_tables(spark, seed_dir, spread=False)
     types = sorted(r[0] for r in profiling.assignment_types(raw.grades).collect())
     present_rate = profiling.baseline_present_rate(raw.attendance).first()[0]
 

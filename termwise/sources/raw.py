@@ -76,16 +76,20 @@ def spread_to_parallelism(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table, its known columns only."""
+def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """One raw table, its known columns only.
+
+    ``spread=False`` keeps the rows in file order, for jobs where input order matters.
+    """
     cols = RAW_COLUMNS[name]
     if fmt == "csv":
-        return spread_to_parallelism(read_text_csv(spark, _locate(base, name, "csv"), cols))
-    df = spark.read.parquet(_locate(base, name, "parquet"))
-    present = [c for c in cols if c in df.columns]
-    return spread_to_parallelism(df.select(*present))
+        df = read_text_csv(spark, _locate(base, name, "csv"), cols)
+    else:
+        df = spark.read.parquet(_locate(base, name, "parquet"))
+        df = df.select(*[c for c in cols if c in df.columns])
+    return spread_to_parallelism(df) if spread else df
 
 
-def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RawTables:
+def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet", spread: bool = True) -> RawTables:
     """All five raw tables of a dataset folder."""
-    return RawTables(**{n: read_raw_table(spark, base, n, fmt) for n in RAW_TABLES})
+    return RawTables(**{n: read_raw_table(spark, base, n, fmt, spread) for n in RAW_TABLES})
