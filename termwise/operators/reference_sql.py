@@ -311,3 +311,80 @@ TOP_SUBJECTS_SQL = _with("""
 SELECT course_id, course_name, department, average_mark, student_count,
   concat_ws(' - ', course_id, course_name) AS subject_label
 FROM subjects ORDER BY average_mark DESC, course_id LIMIT 10""")
+
+
+_GRADE_PARSED = f"""
+  SELECT GradeID AS record_id, StudentID AS student_id, {_key('CourseID')} AS course_id, AssignmentType, Score, Date,
+    RecordedAt, {_in_range(_number('Score'), 0.0, 100.0)} AS score_value, {_tolerant_date('Date')} AS event_day
+  FROM grades"""
+_ATTENDANCE_PARSED = f"""
+  SELECT AttendanceID AS record_id, StudentID AS student_id, {_key('CourseID')} AS course_id, AttendanceStatus, Date,
+    RecordedAt,
+    CASE lower({_trim('AttendanceStatus')}) WHEN 'present' THEN 'Present' WHEN 'absent' THEN 'Absent' END
+      AS attendance_status,
+    {_tolerant_date('Date')} AS event_day
+  FROM attendance"""
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+WITH g AS ({_GRADE_PARSED}),
+a AS ({_ATTENDANCE_PARSED}),
+gq AS (
+  SELECT 'grades' AS source_table, record_id,
+    CASE WHEN record_id <> min(record_id) OVER (PARTITION BY student_id, course_id, AssignmentType, Score, Date)
+           THEN 'repeat'
+         WHEN student_id IS NULL OR course_id IS NULL THEN 'bad_key'
+         WHEN score_value IS NULL THEN 'bad_score' WHEN event_day IS NULL THEN 'bad_date' END AS reason
+  FROM g),
+aq AS (
+  SELECT 'attendance' AS source_table, record_id,
+    CASE WHEN record_id <> min(record_id) OVER (PARTITION BY student_id, course_id, AttendanceStatus, Date)
+           THEN 'repeat'
+         WHEN student_id IS NULL OR course_id IS NULL THEN 'bad_key'
+         WHEN attendance_status IS NULL THEN 'bad_status' WHEN event_day IS NULL THEN 'bad_date' END AS reason
+  FROM a)
+SELECT * FROM gq WHERE reason IS NOT NULL UNION ALL SELECT * FROM aq WHERE reason IS NOT NULL"""
+
+BACKFILL_LETTER_GRADES_SQL = f"""WITH {CLEAN_MODEL_CTES},
+scored_grades AS (
+  SELECT student_id, course_id, year(event_day) AS year, {_term_of('event_day')} AS term_name,
+    CAST(round(score_value * 100000000) AS HUGEINT) AS units
+  FROM ({_GRADE_PARSED})
+  WHERE student_id IS NOT NULL AND course_id IS NOT NULL AND score_value IS NOT NULL AND event_day IS NOT NULL),
+derived AS (
+  SELECT student_id, course_id, year, term_name,
+    CASE WHEN sum(units) >= 8500000000 * count(*) THEN 'A' WHEN sum(units) >= 7000000000 * count(*) THEN 'B'
+         WHEN sum(units) >= 5500000000 * count(*) THEN 'C' WHEN sum(units) >= 4000000000 * count(*) THEN 'D'
+         ELSE 'F' END AS letter
+  FROM scored_grades GROUP BY ALL)
+SELECT e.enrollment_id, e.student_id, e.course_id, e.term_name, e.semester, e.year,
+  coalesce(d.letter, e.enrollment_grade) AS enrollment_grade, e.source
+FROM clean_enrollments e LEFT JOIN derived d USING (student_id, course_id, year, term_name)"""
+
+LATE_ARRIVALS_BY_TERM_SQL = f"""
+WITH rows AS (
+  SELECT 'grades' AS source_table, course_id, event_day, RecordedAt FROM ({_GRADE_PARSED})
+  WHERE student_id IS NOT NULL AND course_id IS NOT NULL AND score_value IS NOT NULL AND event_day IS NOT NULL
+  UNION ALL
+  SELECT 'attendance', course_id, event_day, RecordedAt FROM ({_ATTENDANCE_PARSED})
+  WHERE student_id IS NOT NULL AND course_id IS NOT NULL AND attendance_status IS NOT NULL
+    AND event_day IS NOT NULL),
+timed AS (
+  SELECT source_table, course_id, year(event_day) AS year, {_term_of('event_day')} AS term_name,
+    date_diff('day', last_day(make_date(year(event_day),
+      CASE WHEN month(event_day) <= 4 THEN 4 WHEN month(event_day) <= 6 THEN 6 ELSE 12 END, 1)),
+      CAST(RecordedAt AS DATE)) AS delay
+  FROM rows)
+SELECT source_table, course_id, year, term_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE delay > 30) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM timed GROUP BY source_table, course_id, year, term_name"""
+
+ASSIGNMENT_TYPES_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT array_to_string(list_transform(string_split(lower(trim(AssignmentType, ' \t\n\r\f\v')), ' '),
+      lambda w: upper(w[1:1]) || w[2:]), ' ') AS assignment_type
+  FROM grades WHERE AssignmentType IS NOT NULL),
+kept AS (SELECT * FROM seen WHERE assignment_type <> '')
+SELECT assignment_type FROM kept WHERE (SELECT count(*) FROM kept) >= 2
+UNION ALL
+SELECT * FROM (VALUES ('Quiz'), ('Assignment'), ('Midterm'), ('Final')) t(assignment_type)
+WHERE (SELECT count(*) FROM kept) < 2"""

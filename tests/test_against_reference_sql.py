@@ -43,6 +43,10 @@ CASES = {
     "null_profile": R.NULL_PROFILE_SQL,
     "year_coverage": R.YEAR_COVERAGE_SQL,
     "baseline_present_rate": R.BASELINE_PRESENT_RATE_SQL,
+    "quarantine_rejected_rows": R.QUARANTINE_REJECTED_ROWS_SQL,
+    "backfill_letter_grades": R.BACKFILL_LETTER_GRADES_SQL,
+    "late_arrivals_by_term": R.LATE_ARRIVALS_BY_TERM_SQL,
+    "assignment_types": R.ASSIGNMENT_TYPES_SQL,
 }
 ORDERED = {"high_performers", "low_performers", "at_risk_students", "top_students", "bottom_students",
            "average_marks_by_semester", "analytics_overview", "semester_trend", "classification_counts",
