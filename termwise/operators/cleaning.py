@@ -66,11 +66,11 @@ def clean_students(raw: DataFrame) -> DataFrame:
         capitalized(F.col("Major")).alias("major"),
         in_range(decimal_number(F.col("GPA"), _typed(raw, "GPA")), 0.0, 4.0).alias("gpa"),
     )
-    # The mean is one row, so joining it to every student costs no shuffle.
-    mean_gpa = shaped.agg(F.avg(F.col("gpa").cast("decimal(20,8)")).cast("double").alias("_mean_gpa"))
-    return shaped.crossJoin(F.broadcast(mean_gpa)).select(
+    # The mean valid GPA is a scalar subquery: computed once, then used as a value.
+    mean_gpa = shaped.agg(F.avg(F.col("gpa").cast("decimal(20,8)")).cast("double")).scalar()
+    return shaped.select(
         *[c for c in CLEAN_COLUMNS["students"] if c != "gpa"],
-        F.coalesce(F.col("gpa"), F.col("_mean_gpa"), F.lit(FALLBACK_GPA)).alias("gpa"),
+        F.coalesce(F.col("gpa"), mean_gpa, F.lit(FALLBACK_GPA)).alias("gpa"),
     )
 
 
