@@ -388,3 +388,19 @@ SELECT assignment_type FROM kept WHERE (SELECT count(*) FROM kept) >= 2
 UNION ALL
 SELECT * FROM (VALUES ('Quiz'), ('Assignment'), ('Midterm'), ('Final')) t(assignment_type)
 WHERE (SELECT count(*) FROM kept) < 2"""
+
+STUDENT_TERM_TREND_SQL = _with(f"""
+SELECT student_id, year, semester, term_average_score, graded_courses,
+  round(term_average_score - lag(term_average_score) OVER (PARTITION BY student_id ORDER BY year, semester), 2)
+    AS change_from_previous
+FROM (SELECT student_id, year, semester, {_avg2('average_score')} AS term_average_score,
+        count(*) AS graded_courses
+      FROM master WHERE average_score IS NOT NULL GROUP BY student_id, year, semester)""")
+DEPARTMENT_TERM_FAILURES_SQL = _with("""
+SELECT department, year, semester, graded_enrollments, failed_enrollments,
+  CAST((failed_enrollments * 20000 + graded_enrollments) // (2 * graded_enrollments) AS DOUBLE) / 100
+    AS failure_rate_percentage
+FROM (SELECT department, year, semester, count(*) AS graded_enrollments,
+        count(*) FILTER (WHERE average_score < 40) AS failed_enrollments
+      FROM master WHERE average_score IS NOT NULL GROUP BY department, year, semester)
+ORDER BY department NULLS LAST, year, semester""")

@@ -254,3 +254,34 @@ def low_performer_profiles(low: DataFrame, k: int = 10) -> DataFrame:
 def at_risk_profiles(at_risk: DataFrame, k: int = 10) -> DataFrame:
     """The first k at-risk students in risk order, with their reasons."""
     return _profiles(at_risk, _risk_order(), k, ["risk_reasons"])
+
+
+def student_term_trend(master: DataFrame) -> DataFrame:
+    """Each student's average score per year and semester, with the change from
+    their previous graded semester.
+
+    The previous semester comes from a window partitioned by student and
+    ordered by time; a student has a handful of semesters, so each window
+    partition stays small however many students there are.
+    """
+    terms = graded(master).groupBy("student_id", "year", "semester").agg(
+        half_up_avg(F.col("average_score")).alias("term_average_score"),
+        F.count(F.lit(1)).alias("graded_courses"),
+    )
+    from pyspark.sql import Window
+
+    previous = F.lag("term_average_score").over(Window.partitionBy("student_id").orderBy("year", "semester"))
+    change = F.round(F.col("term_average_score") - previous, 2)
+    return terms.select("student_id", "year", "semester", "term_average_score", "graded_courses",
+                        change.alias("change_from_previous"))
+
+
+def department_term_failures(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Graded and failed enrollments and the failure rate per course department, year and semester."""
+    counts = graded(master).groupBy("department", "year", "semester").agg(
+        F.count(F.lit(1)).alias("graded_enrollments"),
+        F.count_if(F.col("average_score") < F.lit(thresholds.fail)).alias("failed_enrollments"),
+    )
+    return counts.withColumn(
+        "failure_rate_percentage", percentage_of_count(F.col("failed_enrollments"), F.col("graded_enrollments"))
+    ).orderBy(F.asc_nulls_last("department"), "year", "semester")

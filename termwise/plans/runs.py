@@ -326,3 +326,11 @@ def expand_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, seed_enrollments = _seed(spark, data_dir)
     rate = profiling.baseline_present_rate(raw.attendance).first()[0]
     return expand.expand_attendance(seed_enrollments, raw.students, rate, DEFAULT_SEED)
+
+
+def student_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.student_term_trend(load_model(spark, data_dir).master)
+
+
+def department_term_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.department_term_failures(load_model(spark, data_dir).master)

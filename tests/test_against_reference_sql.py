@@ -47,6 +47,8 @@ CASES = {
     "backfill_letter_grades": R.BACKFILL_LETTER_GRADES_SQL,
     "late_arrivals_by_term": R.LATE_ARRIVALS_BY_TERM_SQL,
     "assignment_types": R.ASSIGNMENT_TYPES_SQL,
+    "student_term_trend": R.STUDENT_TERM_TREND_SQL,
+    "department_term_failures": R.DEPARTMENT_TERM_FAILURES_SQL,
 }
 ORDERED = {"high_performers", "low_performers", "at_risk_students", "top_students", "bottom_students",
            "average_marks_by_semester", "analytics_overview", "semester_trend", "classification_counts",
