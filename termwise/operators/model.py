@@ -69,12 +69,16 @@ def performance_master(enrollments: DataFrame, grade_sum: DataFrame, attendance_
                        students: DataFrame, courses: DataFrame) -> DataFrame:
     """One wide row per valid enrollment: its term measures, student and course.
 
-    Left joins keep every enrollment; missing measures stay NULL, never 0.
-    The summaries may be aligned or not: a left join only picks matching keys.
+    Clean students and courses have one row per id, so inner joins to them
+    both keep exactly the enrollments of known students and courses and attach
+    their attributes, without a separate membership check (and its shuffle).
+    Left joins to the summaries keep every enrollment; missing measures stay
+    NULL, never 0. The summaries may be aligned or not: a left join only picks
+    matching keys.
     """
-    measured = enrollments.join(grade_sum, TERM_KEY, "left").join(attendance_sum, TERM_KEY, "left")
-    wide = measured.join(students, "student_id", "left").join(courses, "course_id", "left")
-    return wide.select(*CLEAN_COLUMNS["master"])
+    known = enrollments.join(students, "student_id", "inner").join(courses, "course_id", "inner")
+    measured = known.join(grade_sum, TERM_KEY, "left").join(attendance_sum, TERM_KEY, "left")
+    return measured.select(*CLEAN_COLUMNS["master"])
 
 
 def letter_for_mean(total, n):

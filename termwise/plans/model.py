@@ -68,7 +68,7 @@ class CleanModel:
     @cached_property
     def master(self) -> DataFrame:
         return model.performance_master(
-            self.enrollments, self.grade_summary, self.attendance_summary, self.students, self.courses)
+            self.all_enrollments, self.grade_summary, self.attendance_summary, self.students, self.courses)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """The eight tables the cleaning job writes, by output name."""
