@@ -55,6 +55,8 @@ REPORT_FOLDERS = {
     "bottom_10_students": "bottom_10_students_csv",
 }
 OVERVIEW_FILE = "analytics_overview.csv"
+# Reports with one row per student, whose size grows with the data.
+STUDENT_LEVEL_REPORTS = {"high_performing_students", "low_performing_students", "at_risk_students"}
 
 
 def stage_row_counts(raw: RawTables, m: CleanModel) -> DataFrame:
@@ -154,7 +156,8 @@ def publish_analytics_reports(spark: SparkSession, clean_dir: str, output_dir: s
     summary = built.pop("_summary").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, folder in REPORT_FOLDERS.items():
-            write_report_csv(built[name], os.path.join(output_dir, folder))
+            write_report_csv(built[name], os.path.join(output_dir, folder),
+                             grows_with_data=name in STUDENT_LEVEL_REPORTS)
         overview_rows = built["analytics_overview"].collect()
         overview = spark.createDataFrame(overview_rows, "metric string, value bigint")
         write_single_csv_file(overview, os.path.join(output_dir, OVERVIEW_FILE))

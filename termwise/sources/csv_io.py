@@ -61,12 +61,18 @@ def write_table_csv(df: DataFrame, path: str) -> None:
     _move_into_place(spark, staged, path)
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
+def write_report_csv(df: DataFrame, path: str, grows_with_data: bool = False) -> None:
     """Write an already sorted report as one ordered headered CSV file in its own folder.
 
-    The sort runs distributed; only the final write goes through one task, as
-    a single file requires.
+    A single file needs a single writer. For reports that grow with the data
+    (one row per student), the range-partitioned sort first runs in parallel
+    and its sorted partitions are checkpointed to the session's checkpoint
+    folder; the one writer then only streams them in partition order. Small
+    reports (one row per course, semester or department) are sorted and
+    written in one step.
     """
+    if grows_with_data and df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
     write_table_csv(df.coalesce(1), path)
 
 
