@@ -167,3 +167,18 @@ def test_csv_round_trip_of_the_cleaning_job(spark, small, tmp_path):
     assert sizes["average_marks_by_subject"] == runs.average_marks_by_subject(spark, small).count()
     with pytest.raises(FileNotFoundError, match="average_marks_by_semester.*at_risk_students"):
         jobs.reload_reports(spark, str(tmp_path / "missing"))
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, medium):
+    from termwise.plans.model import build_model
+    from termwise.sources.raw import RawTables, read_raw_tables
+
+    raw = read_raw_tables(spark, medium, spread=False)
+    shuffled = RawTables(**{n: df.repartition(5, F.rand(3)) for n, df in raw.as_dict().items()})
+    a, b = build_model(raw), build_model(shuffled)
+    for name in ("students", "courses", "all_enrollments", "master"):
+        x, y = getattr(a, name), getattr(b, name)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+    sa = reports.student_summary(a.master)
+    sb = reports.student_summary(b.master)
+    assert sa.exceptAll(sb).count() == 0
