@@ -83,7 +83,10 @@ def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parque
     """
     cols = RAW_COLUMNS[name]
     if fmt == "csv":
-        df = read_text_csv(spark, _locate(base, name, "csv"), cols)
+        df = read_text_csv(spark, _locate(base, name, "csv"))
+        # Arrival times are only exported by some systems; the other columns are required.
+        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols
+                         if c in df.columns or c != "RecordedAt"])
     else:
         df = spark.read.parquet(_locate(base, name, "parquet"))
         df = df.select(*[c for c in cols if c in df.columns])
