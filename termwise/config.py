@@ -43,6 +43,11 @@ RECOMMENDED_CONF = {
     # into the scan filter, where each check re-runs the date parsing; the
     # cleaners already drop NULL keys explicitly.
     "spark.sql.constraintPropagation.enabled": "false",
+    # The streaming summaries remember every distinct delivery so that late
+    # repeats are recognised; RocksDB keeps that state on local disk per
+    # partition instead of on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
