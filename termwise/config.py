@@ -64,3 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return value
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return conf or None
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, taken from the session's settings.
+
+    Jobs that cut lineage (dense numbering, scale-up) write checkpoints there;
+    a machine-local temporary folder would not survive a lost executor.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to shared storage")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root

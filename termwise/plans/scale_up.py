@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwise.config import require_checkpoint_dir
 from termwise.operators import cleaning, expand, faults, model, profiling
 from termwise.sources.csv_io import write_table_csv
 from termwise.sources.raw import read_raw_tables
@@ -33,6 +34,7 @@ BAD_ATTENDANCE_DATES = ("2025/15/02", "wrong_date", "2022-02-31")
 def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target_students: int,
                      target_courses: int, seed: int = 42) -> DataFrame:
     """Write five grown, deliberately dirty raw tables; returns (table_name, row_count)."""
+    require_checkpoint_dir(spark)
     raw = read_raw_tables(spark, seed_dir, spread=False)
     types = sorted(r[0] for r in profiling.assignment_types(raw.grades).collect())
     present_rate = profiling.baseline_present_rate(raw.attendance).first()[0]
