@@ -65,10 +65,11 @@ def _locate(base: str, name: str, fmt: str) -> str:
 def spread_to_parallelism(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when its files give fewer splits.
 
-    Raw exports sometimes arrive as a few large unsplittable files; parsing
-    their text is CPU work that should not run in one or two tasks. When the
-    scan already has at least as many splits as the cluster has cores (the
-    usual case for large inputs), the plan is left as it is.
+    Raw exports sometimes arrive as a few large unsplittable files. Spreading
+    helps work that stays after the spread; Catalyst pushes row filters below
+    it into the scan, so the cleaners do not spread by default. When the scan
+    already has at least as many splits as the cluster has cores (the usual
+    case for large inputs), the plan is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -76,10 +77,11 @@ def spread_to_parallelism(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", spread: bool = False) -> DataFrame:
     """One raw table, its known columns only.
 
-    ``spread=False`` keeps the rows in file order, for jobs where input order matters.
+    ``spread=True`` spreads an under-split scan over the cluster's cores first
+    (see ``spread_to_parallelism``); the default keeps the rows in file order.
     """
     cols = RAW_COLUMNS[name]
     if fmt == "csv":
@@ -93,6 +95,6 @@ def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parque
     return spread_to_parallelism(df) if spread else df
 
 
-def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet", spread: bool = True) -> RawTables:
+def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet", spread: bool = False) -> RawTables:
     """All five raw tables of a dataset folder."""
     return RawTables(**{n: read_raw_table(spark, base, n, fmt, spread) for n in RAW_TABLES})
