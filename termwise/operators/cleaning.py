@@ -121,7 +121,7 @@ def _event_keys(raw: DataFrame) -> list[Column]:
     return [_student_id(raw).alias("student_id"), normalized_key(F.col("CourseID")).alias("course_id")]
 
 
-def _with_calendar(df: DataFrame) -> DataFrame:
+def with_calendar(df: DataFrame) -> DataFrame:
     term = term_of_date(F.col("event_date"))
     return df.withColumns({"year": F.year("event_date"), "term_name": term, "semester": semester_of_term(term)})
 
@@ -131,7 +131,7 @@ GRADE_REPEAT_KEY = ["student_id", "course_id", "AssignmentType", "Score", "Date"
 ATTENDANCE_REPEAT_KEY = ["student_id", "course_id", "AttendanceStatus", "Date"]
 
 
-def _parse_grades(keyed: DataFrame, score_type) -> DataFrame:
+def parse_grade_values(keyed: DataFrame, score_type) -> DataFrame:
     return keyed.withColumns({
         "assignment_type": capitalized(F.col("AssignmentType")),
         "score": in_range(decimal_number(F.col("Score"), score_type), 0.0, 100.0),
@@ -139,7 +139,7 @@ def _parse_grades(keyed: DataFrame, score_type) -> DataFrame:
     })
 
 
-def _parse_attendance(keyed: DataFrame) -> DataFrame:
+def parse_attendance_values(keyed: DataFrame) -> DataFrame:
     return keyed.withColumns({
         "attendance_status": whitelisted(F.col("AttendanceStatus"), ATTENDANCE_STATUSES),
         "event_date": tolerant_date(F.col("Date")),
@@ -149,49 +149,49 @@ def _parse_attendance(keyed: DataFrame) -> DataFrame:
 def grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Every raw assessment with normalised keys and parsed values; repeats kept."""
     keyed = raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date", *extra)
-    return _parse_grades(keyed, _typed(raw, "Score"))
+    return parse_grade_values(keyed, _typed(raw, "Score"))
 
 
 def attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Every raw session with normalised keys and parsed values; repeats kept."""
-    return _parse_attendance(raw.select(*_event_keys(raw), "AttendanceStatus", "Date", *extra))
+    return parse_attendance_values(raw.select(*_event_keys(raw), "AttendanceStatus", "Date", *extra))
 
 
 def _valid_grades(parsed: DataFrame) -> DataFrame:
     valid = parsed.dropna(subset=["student_id", "course_id", "score", "event_date"])
-    return _with_calendar(valid).select(*CLEAN_COLUMNS["grades"])
+    return with_calendar(valid).select(*CLEAN_COLUMNS["grades"])
 
 
 def _valid_attendance(parsed: DataFrame) -> DataFrame:
     valid = parsed.dropna(subset=["student_id", "course_id", "attendance_status", "event_date"])
     flagged = valid.withColumn("attended_flag", F.when(F.col("attendance_status") == "Present", 1).otherwise(0))
-    return _with_calendar(flagged).select(*CLEAN_COLUMNS["attendance"])
+    return with_calendar(flagged).select(*CLEAN_COLUMNS["attendance"])
 
 
 def clean_grades(raw: DataFrame) -> DataFrame:
     """Clean assessments: raw repeats removed first, then invalid scores and dates dropped."""
     distinct_raw = raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date").distinct()
-    return _valid_grades(_parse_grades(distinct_raw, _typed(raw, "Score")))
+    return _valid_grades(parse_grade_values(distinct_raw, _typed(raw, "Score")))
 
 
 def clean_attendance(raw: DataFrame) -> DataFrame:
     """Clean sessions: raw repeats removed first, then unknown statuses and bad dates dropped."""
     distinct_raw = raw.select(*_event_keys(raw), "AttendanceStatus", "Date").distinct()
-    return _valid_attendance(_parse_attendance(distinct_raw))
+    return _valid_attendance(parse_attendance_values(distinct_raw))
 
 
 def valid_grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Assessments that pass cleaning, before raw repeats are removed (every raw row counts)."""
     parsed = grade_rows(raw, *extra)
     valid = parsed.dropna(subset=["student_id", "course_id", "score", "event_date"])
-    return _with_calendar(valid)
+    return with_calendar(valid)
 
 
 def valid_attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Sessions that pass cleaning, before raw repeats are removed (every raw row counts)."""
     parsed = attendance_rows(raw, *extra)
     valid = parsed.dropna(subset=["student_id", "course_id", "attendance_status", "event_date"])
-    return _with_calendar(valid.withColumn(
+    return with_calendar(valid.withColumn(
         "attended_flag", F.when(F.col("attendance_status") == "Present", 1).otherwise(0)
     ))
 

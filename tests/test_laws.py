@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.operators import cleaning, expand, faults, fits, profiling, reports
+from termwise.operators import cleaning, expand, fits, reports
 from termwise.plans import incremental, jobs, runs
 from termwise.sources.raw import RAW_COLUMNS, read_text_csv
 
