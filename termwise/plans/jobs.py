@@ -4,9 +4,9 @@ everything end to end, and derive presentation tables from published reports.
 The jobs take input and output locations as arguments. Tables that several
 outputs reuse are persisted for the run (memory, spilling to disk) and
 released at the end; a lost executor only costs recomputing its blocks from
-the lineage. Outputs go through staging folders (see
-``termwise.sources.csv_io``), so a rerun after a stop rewrites every output
-and never leaves a half-written one in place.
+the lineage. Every output replaces the earlier one through Spark's overwrite
+mode (see ``termwise.sources.csv_io``), so a rerun after a stop rewrites each
+output whole.
 """
 
 from __future__ import annotations

@@ -1,16 +1,17 @@
 """CSV sinks and reloads for the cleaned tables and published reports.
 
-Writers keep text exactly as it is (no trimming of surrounding white space).
-Each output is first written to a staging folder beside its destination and
-then moved into place, so a stopped run leaves either the previous output or
-the new one at the destination, and a rerun simply writes again. Paths are
-handled through the Hadoop FileSystem API, so they may be local folders or
-shared cluster storage.
+Writers keep text exactly as it is (no trimming of surrounding white space)
+and replace earlier output through Spark's overwrite mode: the old files are
+removed when the job starts and the new ones appear only when the job
+commits, so a table never mixes old and new files and a rerun after a stop
+writes it again. Paths go through the Hadoop FileSystem API, so they may be
+local folders or shared cluster storage.
 """
 
 from __future__ import annotations
 
-import uuid
+import csv
+import io
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ _CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Largest table written as one plain file through a single output stream.
+SINGLE_FILE_ROW_LIMIT = 10_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,30 +38,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _staging_path(path: str) -> str:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/.staging-{name}-{uuid.uuid4().hex}"
-
-
-def _move_into_place(spark: SparkSession, staged: str, final: str) -> None:
-    """Replace ``final`` by the staged output this run wrote."""
-    fs, src = _fs(spark, staged)
-    _, dst = _fs(spark, final)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {staged} to {final}")
-
-
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Write a headered multi-part CSV folder, replacing any earlier output."""
-    spark = df.sparkSession
-    staged = _staging_path(path)
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(staged)
-    _move_into_place(spark, staged, path)
+    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_report_csv(df: DataFrame, path: str, grows_with_data: bool = False) -> None:
@@ -77,20 +59,26 @@ def write_report_csv(df: DataFrame, path: str, grows_with_data: bool = False) ->
 
 
 def write_single_csv_file(df: DataFrame, file_path: str) -> None:
-    """Write a small ordered table as one plain headered CSV file named ``file_path``."""
+    """Write a small table as one plain headered CSV file named ``file_path``, in row order.
+
+    The table must have at most ``SINGLE_FILE_ROW_LIMIT`` rows; the file is
+    created (or overwritten) in one piece through the Hadoop FileSystem API.
+    """
+    rows = df.limit(SINGLE_FILE_ROW_LIMIT + 1).collect()
+    if len(rows) > SINGLE_FILE_ROW_LIMIT:
+        raise ValueError(f"more than {SINGLE_FILE_ROW_LIMIT} rows for a single plain file")
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(df.columns)
+    for row in rows:
+        writer.writerow(["" if v is None else v for v in row])
     spark = df.sparkSession
-    staged = _staging_path(file_path)
-    df.coalesce(1).write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(staged)
-    fs, staged_dir = _fs(spark, staged)
-    parts = [s.getPath() for s in fs.listStatus(staged_dir) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise OSError(f"expected one part file in {staged}, found {len(parts)}")
-    _, dst = _fs(spark, file_path)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    if not fs.rename(parts[0], dst):
-        raise OSError(f"could not move the written file to {file_path}")
-    fs.delete(staged_dir, True)
+    fs, target = _fs(spark, file_path)
+    stream = fs.create(target, True)
+    try:
+        stream.write(bytearray(buf.getvalue().encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def read_typed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
