@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm import decontamination, languages, line_quality, mixing, near_duplicates, repeated_passages
+from termwise.llm import decontamination, languages, line_quality, mixing, near_duplicates, nearest, repeated_passages, token_counts, toxicity, warc
+from termwise.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +73,44 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document's worst passage, learned from three quarters of the labels."""
+    network = toxicity.fit_toxicity(labelled(spark, folder, "toxic"))
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), network, keep=["doc_id"])
+    return scored.select("doc.doc_id", F.coalesce(_fold("doc.doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    found = nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, most=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def _page(uri: str) -> Column:
+    return F.regexp_extract(uri, "^<urn:page:(.*)>$", 1).try_cast("long")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives hold of each page after writing all pages to some and reading them again."""
+    warc.register(spark)
+    archives = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.page_records(_table(spark, folder, "pages")).write.format("warc").mode("append").save(archives)
+    held = spark.read.format("warc").load(archives)
+    stated = F.substring_index("payload_digest", ":", -1)
+    return held.select(_page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+                       F.coalesce(F.sha2("payload", 256), stated).alias("payload_digest"), "record_type",
+                       _page("refers_to").alias("refers_to"), "target_uri")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after committing all documents as one batch.
+
+    The tokenizer's file is in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    totals = token_counts.TokenTotals(spark, f"{shared_folder(spark)}/token-totals-{uuid.uuid4().hex}")
+    totals.commit("documents", token_counts.signed_changes(added=counted))
+    return totals.totals()
