@@ -69,12 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, taken from the session's settings.
 
-    Jobs that cut lineage (dense numbering, scale-up) write checkpoints there;
-    a machine-local temporary folder would not survive a lost executor.
+    Jobs that cut lineage (dense numbering, scale-up) write checkpoints there.
+    Where none is set, a folder in the session's warehouse is, which executors
+    share as well.
     """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 
 TERMS = ("Spring", "Summer", "Fall")
-# Last month of each term.
-TERM_LAST_MONTH = {"Spring": 4, "Summer": 6, "Fall": 12}
-# Months of each term, inclusive.
-TERM_MONTHS = {"Spring": (1, 4), "Summer": (5, 6), "Fall": (7, 12)}
 # Term labels that stand for a term by number.
 NUMBERED_TERM_LABELS = {"1": "Spring", "Semester 1": "Spring", "2": "Fall", "Semester 2": "Fall"}
 

@@ -19,7 +19,7 @@ WHOLE_NUMBER_PATTERN = r"^[ \t]*([+-]?[0-9]+)([.][0-9]*)?[ \t]*$"
 DECIMAL_NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
 # The first date-shaped substring of a text.
 DATE_SHAPE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
-EXACT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+EXACT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point scale used to carry raw scores exactly (scores have a few decimals at most).
-SCORE_SCALE = 8
+# Decimals that raw scores of up to three whole digits are carried with, all that a double has.
+SCORE_SCALE = 15
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -43,6 +43,7 @@ def mean_of_hundredths(total: Column, n: Column) -> Column:
 
 def mean_of_fixed_point(total: Column, n: Column) -> Column:
     """Half-up mean, in two decimals, of ``n`` values summing to the decimal ``total``."""
+    total = total.cast(f"decimal(28,{SCORE_SCALE})")  # leaves room for the factor within 38 digits
     return F.when(n > 0, _div(total * 200 + n, n * 2).cast("double") / F.lit(100.0))
 
 
@@ -54,8 +55,3 @@ def percentage_of_count(part: Column, n: Column) -> Column:
 def half_up_avg(c: Column) -> Column:
     """Aggregate: half-up two-decimal mean of non-null values already in two decimals."""
     return mean_of_hundredths(F.sum(hundredths(c)), F.count(c))
-
-
-def half_up_avg_raw(c: Column) -> Column:
-    """Aggregate: half-up two-decimal mean of non-null raw doubles, summed exactly."""
-    return mean_of_fixed_point(F.sum(fixed_point(c)), F.count(c))

@@ -37,8 +37,3 @@ def whitelisted(c: Column, canonical: Iterable[str]) -> Column:
         cond = key == F.lit(value.lower())
         out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
     return out
-
-
-def blank_to_null(c: Column) -> Column:
-    """NULL for empty text, the value otherwise."""
-    return F.when(c != "", c)

@@ -9,7 +9,7 @@ results before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.rounding import fixed_point, mean_of_fixed_point, percentage_of_count
@@ -106,24 +106,26 @@ def backfill_letter_grades(enrollments: DataFrame, scored_rows: DataFrame) -> Da
     )
 
 
+def modelling_gpa(gpa: Column) -> Column:
+    """A clean GPA for modelling: 2.8 when unknown, held to 1.5-4.0."""
+    lo, hi = MODEL_GPA_RANGE
+    return F.least(F.greatest(F.coalesce(gpa, F.lit(UNKNOWN_STUDENT_GPA)), F.lit(lo)), F.lit(hi))
+
+
 def attach_gpa(enrollments: DataFrame, students: DataFrame) -> DataFrame:
     """Each enrollment's student GPA for modelling: 2.8 when unknown, held to 1.5-4.0."""
-    lo, hi = MODEL_GPA_RANGE
     joined = enrollments.select("enrollment_id", "student_id").join(
         students.select("student_id", "gpa"), "student_id", "left"
     )
-    gpa = F.least(F.greatest(F.coalesce(F.col("gpa"), F.lit(UNKNOWN_STUDENT_GPA)), F.lit(lo)), F.lit(hi))
-    return joined.select("enrollment_id", "student_id", gpa.alias("gpa"))
+    return joined.select("enrollment_id", "student_id", modelling_gpa(F.col("gpa")).alias("gpa"))
 
 
 def preferred_courses(students: DataFrame, courses: DataFrame) -> DataFrame:
     """Every (student, course) where the student's major equals the course's department.
 
     An equi-join on major = department; students with a NULL major match nothing.
-    There are only a handful of departments, so a shuffle on the department
-    would put each department's students in one task: the catalogue side is
-    broadcast when it is measured to be small, and otherwise the students are
-    salted over many tasks (see ``termwise.operators.joins``).
+    There are only a handful of departments, so the students of each are salted
+    over many tasks (see ``termwise.operators.joins``).
     """
     from termwise.operators.joins import join_dimension
 

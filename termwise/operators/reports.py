@@ -285,3 +285,40 @@ def department_term_failures(master: DataFrame, thresholds: Thresholds = DEFAULT
     return counts.withColumn(
         "failure_rate_percentage", percentage_of_count(F.col("failed_enrollments"), F.col("graded_enrollments"))
     ).orderBy(F.asc_nulls_last("department"), "year", "semester")
+
+
+def subject_attendance_gap(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per course, the average score of enrollments below the attendance-risk line and of the others.
+
+    Only enrollments with both measures count. The gap is the others' average
+    minus that of low attenders, null if either side is empty.
+    """
+    low, score = F.col("attendance_percentage") < F.lit(thresholds.attendance), F.col("average_score")
+    both = master.filter(score.isNotNull() & F.col("attendance_percentage").isNotNull())
+    sides = both.groupBy("course_id", "course_name", "department").agg(
+        F.count_if(low).alias("low_attendance_count"),
+        F.count_if(~low).alias("regular_attendance_count"),
+        half_up_avg(F.when(low, score)).alias("low_attendance_average"),
+        half_up_avg(F.when(~low, score)).alias("regular_attendance_average"),
+    )
+    return sides.withColumn("score_gap", F.round(F.col("regular_attendance_average") - F.col("low_attendance_average"), 2))
+
+
+def course_load_outcomes(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Average term score and failure rate by the number of courses a student takes in a term.
+
+    Ungraded courses count towards the load only; each student term weighs the same in the average.
+    """
+    score = F.col("average_score")
+    terms = master.groupBy("student_id", "year", "term_name").agg(
+        F.count(F.lit(1)).alias("course_load"),
+        F.count(score).alias("graded"),
+        F.count_if(score < F.lit(thresholds.fail)).alias("failed"),
+        half_up_avg(score).alias("term_score"),
+    )
+    return terms.groupBy("course_load").agg(
+        F.count(F.lit(1)).alias("student_terms"),
+        F.sum("graded").alias("graded_enrollments"),
+        half_up_avg(F.col("term_score")).alias("average_term_score"),
+        percentage_of_count(F.sum("failed"), F.sum("graded")).alias("failure_rate_percentage"),
+    )

@@ -21,7 +21,7 @@ def late_arrivals_by_term(raw_grades: DataFrame, raw_attendance: DataFrame,
     UTC calendar date of RecordedAt.
     """
     def measure(rows: DataFrame, source: str) -> DataFrame:
-        delay = F.datediff(F.to_date(F.col("_recorded")), term_end(F.col("year"), F.col("term_name")))
+        delay = F.datediff(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("_recorded").cast("timestamp")) / 86400).cast("int")), term_end(F.col("year"), F.col("term_name")))
         return rows.select(
             F.lit(source).alias("source_table"), "course_id", "year", "term_name", delay.alias("_delay")
         )

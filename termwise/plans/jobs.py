@@ -160,7 +160,7 @@ def publish_analytics_reports(spark: SparkSession, clean_dir: str, output_dir: s
                              grows_with_data=name in STUDENT_LEVEL_REPORTS)
         overview_rows = built["analytics_overview"].collect()
         overview = spark.createDataFrame(overview_rows, "metric string, value bigint")
-        write_single_csv_file(overview, os.path.join(output_dir, OVERVIEW_FILE))
+        write_single_csv_file(spark, overview.columns, overview_rows, os.path.join(output_dir, OVERVIEW_FILE))
     finally:
         summary.unpersist()
         master.unpersist()

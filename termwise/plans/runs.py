@@ -52,7 +52,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_seed_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir, spread=False)
+    raw = read_raw_tables(spark, data_dir)
     return cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
 
 
@@ -201,7 +201,7 @@ def late_arrivals_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles of raw tables ------------------------------------------------------
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir, spread=False)
+    raw = read_raw_tables(spark, data_dir)
     seed = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
     return profiling.category_distribution(raw.students, raw.courses, seed)
 
@@ -215,7 +215,7 @@ def baseline_present_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir, spread=False)
+    raw = read_raw_tables(spark, data_dir)
     seed = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
     return profiling.next_keys(raw.students, raw.courses, seed)
 
@@ -284,7 +284,7 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scaling a seed dataset up (the raw tables serve as the seed) ------------------------
 
 def _seed(spark: SparkSession, data_dir: str):
-    raw = read_raw_tables(spark, data_dir, spread=False)
+    raw = read_raw_tables(spark, data_dir)
     seed_enrollments = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
     return raw, seed_enrollments
 
@@ -334,3 +334,11 @@ def student_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_term_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_term_failures(load_model(spark, data_dir).master)
+
+
+def subject_attendance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.subject_attendance_gap(load_model(spark, data_dir).master)
+
+
+def course_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.course_load_outcomes(load_model(spark, data_dir).master)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.config import require_checkpoint_dir
+from termwise.functions.text import normalized_key
 from termwise.operators import cleaning, expand, faults, model, profiling
 from termwise.sources.csv_io import write_table_csv
 from termwise.sources.raw import read_raw_tables
@@ -35,7 +36,7 @@ def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target
                      target_courses: int, seed: int = 42) -> DataFrame:
     """Write five grown, deliberately dirty raw tables; returns (table_name, row_count)."""
     require_checkpoint_dir(spark)
-    raw = read_raw_tables(spark, seed_dir, spread=False)
+    raw = read_raw_tables(spark, seed_dir)
     types = sorted(r[0] for r in profiling.assignment_types(raw.grades).collect())
     present_rate = profiling.baseline_present_rate(raw.attendance).first()[0]
 
@@ -77,12 +78,11 @@ def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target
     scored = cleaning.valid_grade_rows(grades)
     keyed = enrollments.select(
         F.col("EnrollmentID").alias("enrollment_id"), F.col("StudentID").alias("student_id"),
-        F.col("CourseID").alias("course_id"), F.col("Semester").alias("term_name"), F.lit(None).alias("semester"),
+        normalized_key(F.col("CourseID")).alias("course_id"), F.col("Semester").alias("term_name"), F.lit(None).alias("semester"),
         F.col("Year").alias("year"), F.col("Grade").alias("enrollment_grade"), F.col("Source").alias("source"))
-    backfilled = model.backfill_letter_grades(keyed, scored).select(
-        F.col("enrollment_id").alias("EnrollmentID"), F.col("student_id").alias("StudentID"),
-        F.col("course_id").alias("CourseID"), F.col("term_name").alias("Semester"), F.col("year").alias("Year"),
-        F.col("enrollment_grade").alias("Grade"), F.col("source").alias("Source"))
+    letters = model.backfill_letter_grades(keyed, scored).select(
+        F.col("enrollment_id").alias("EnrollmentID"), F.col("enrollment_grade").alias("Grade"))
+    backfilled = enrollments.drop("Grade").join(letters, "EnrollmentID").select(*enrollments.columns)
 
     outputs = {"students": students, "courses": courses, "enrollments": backfilled, "grades": grades,
                "attendance": attendance}

@@ -15,16 +15,16 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.config import require_checkpoint_dir
 from termwise.schemas import restore_types
 from termwise.sources.raw import read_text_csv
 
 _CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Largest table written as one plain file through a single output stream.
-SINGLE_FILE_ROW_LIMIT = 10_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,26 +53,23 @@ def write_report_csv(df: DataFrame, path: str, grows_with_data: bool = False) ->
     reports (one row per course, semester or department) are sorted and
     written in one step.
     """
-    if grows_with_data and df.sparkSession.sparkContext.getCheckpointDir():
+    if grows_with_data:
+        require_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     write_table_csv(df.coalesce(1), path)
 
 
-def write_single_csv_file(df: DataFrame, file_path: str) -> None:
-    """Write a small table as one plain headered CSV file named ``file_path``, in row order.
+def write_single_csv_file(spark: SparkSession, columns: list[str], rows: list, file_path: str) -> None:
+    """Write a few rows as one plain headered CSV file named ``file_path``.
 
-    The table must have at most ``SINGLE_FILE_ROW_LIMIT`` rows; the file is
-    created (or overwritten) in one piece through the Hadoop FileSystem API.
+    The file is created (or overwritten) in one piece through the Hadoop
+    FileSystem API.
     """
-    rows = df.limit(SINGLE_FILE_ROW_LIMIT + 1).collect()
-    if len(rows) > SINGLE_FILE_ROW_LIMIT:
-        raise ValueError(f"more than {SINGLE_FILE_ROW_LIMIT} rows for a single plain file")
     buf = io.StringIO()
     writer = csv.writer(buf, lineterminator="\n")
-    writer.writerow(df.columns)
+    writer.writerow(columns)
     for row in rows:
         writer.writerow(["" if v is None else v for v in row])
-    spark = df.sparkSession
     fs, target = _fs(spark, file_path)
     stream = fs.create(target, True)
     try:

@@ -39,17 +39,21 @@ class RawTables:
         return {name: getattr(self, name) for name in RAW_TABLES}
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = False) -> DataFrame:
     """Read a headered CSV file or folder with every column as text.
 
     Columns are picked by header name; a listed column missing from the file
     is an error. Values keep their surrounding spaces; empty fields are NULL.
+    Quotes inside a quoted value are doubled. multiline also reads values with
+    line breaks, but then each file is read by one task.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -62,27 +66,8 @@ def _locate(base: str, name: str, fmt: str) -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
-def spread_to_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits.
-
-    Raw exports sometimes arrive as a few large unsplittable files. Spreading
-    helps work that stays after the spread; Catalyst pushes row filters below
-    it into the scan, so the cleaners do not spread by default. When the scan
-    already has at least as many splits as the cluster has cores (the usual
-    case for large inputs), the plan is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", spread: bool = False) -> DataFrame:
-    """One raw table, its known columns only.
-
-    ``spread=True`` spreads an under-split scan over the cluster's cores first
-    (see ``spread_to_parallelism``); the default keeps the rows in file order.
-    """
+def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw table, its known columns only."""
     cols = RAW_COLUMNS[name]
     if fmt == "csv":
         df = read_text_csv(spark, _locate(base, name, "csv"))
@@ -92,9 +77,9 @@ def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parque
     else:
         df = spark.read.parquet(_locate(base, name, "parquet"))
         df = df.select(*[c for c in cols if c in df.columns])
-    return spread_to_parallelism(df) if spread else df
+    return df
 
 
-def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet", spread: bool = False) -> RawTables:
+def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RawTables:
     """All five raw tables of a dataset folder."""
-    return RawTables(**{n: read_raw_table(spark, base, n, fmt, spread) for n in RAW_TABLES})
+    return RawTables(**{n: read_raw_table(spark, base, n, fmt) for n in RAW_TABLES})

@@ -173,7 +173,7 @@ def test_results_do_not_depend_on_input_partitioning(spark, medium):
     from termwise.plans.model import build_model
     from termwise.sources.raw import RawTables, read_raw_tables
 
-    raw = read_raw_tables(spark, medium, spread=False)
+    raw = read_raw_tables(spark, medium)
     shuffled = RawTables(**{n: df.repartition(5, F.rand(3)) for n, df in raw.as_dict().items()})
     a, b = build_model(raw), build_model(shuffled)
     for name in ("students", "courses", "all_enrollments", "master"):
