@@ -111,7 +111,10 @@ def marginals(good: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[n
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> LineModel:
     """Weights of highest likelihood, every line labelled (1 good, 0 bad) as its text."""
-    features, _, first = line_features(texts)
+    parts = [line_features(piece.column("text")) for piece in pieces([pa.record_batch({"text": texts})], "text", 1 << 20)]
+    parts = parts or [line_features(texts)]
+    features = np.concatenate([part[0] for part in parts])
+    first = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))))
     truth = np.repeat(labels.astype(float), np.diff(first))
     # A text counts the same whatever its length.
     share = np.repeat(1 / np.diff(first), np.diff(first)) / max(1, len(labels))

@@ -16,8 +16,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text that are hashed at once; a longer single text is one piece.
+# Bytes of text that a task works on at once; a longer single text is one piece.
 PIECE_BYTES = 4 << 20
+# Bytes whose prefix sums are in memory at once; a longer single word is hashed whole.
+HASHED_BYTES = 1 << 20
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _BASE = 0x9E3779B97F4A7C15
@@ -96,7 +98,12 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_BLANK, lower: bool =
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | fresh[:-1]))
     ends = np.flatnonzero(inside & (~after | fresh[1:])) + 1
-    hashes = range_hashes(values[data], starts, ends)
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        base = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, base + HASHED_BYTES, side="right")))
+        hashes[at:to] = range_hashes(values[data[base:ends[to - 1]]], starts[at:to] - base, ends[at:to] - base)
+        at = to
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
 
 
