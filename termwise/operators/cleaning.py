@@ -199,14 +199,13 @@ def valid_attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
 def _rejected(parsed: DataFrame, repeat_key: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
     """Rows of one parsed event table that cleaning drops, with the first failing reason.
 
-    The kept copy of a repeat group is its smallest record id. That id comes
-    from a grouped ``min`` (aggregated partially before the shuffle) and is
-    joined back on the repeat key; adaptive execution splits the join if one
-    key is very hot.
+    The kept copy of a repeat group is its smallest record id. Only groups that
+    do repeat, a small part of the table, are joined back on the repeat key.
     """
-    kept = parsed.groupBy(*repeat_key).agg(F.min("_rid").alias("_kept_id"))
+    kept = parsed.groupBy(*repeat_key).agg(F.min("_rid").alias("_kept_id"), F.count(F.lit(1)).alias("_copies")).filter(
+        F.col("_copies") > 1)
     p, k = parsed.alias("p"), kept.alias("k")
-    joined = p.join(k, [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in repeat_key], "inner").select(
+    joined = p.join(k, [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in repeat_key], "left").select(
         "p.*", "k._kept_id"
     )
     reason = F.when(F.col("_rid") != F.col("_kept_id"), F.lit("repeat"))
@@ -245,10 +244,11 @@ def prepare_seed_enrollments(raw: DataFrame, raw_students: DataFrame, raw_course
     normalised, letters kept only when A-F, a missing source becomes
     'Original'. Rows must name a known student, a known course (exact raw id)
     and a listed year. Then the first row in input order is kept per
-    EnrollmentID and per (StudentID, CourseID, Year, term). Input order is the
-    order of the rows in the table's files.
+    EnrollmentID and per (StudentID, CourseID, Year, term). Input order is that
+    of column _pos (see ``sources.raw.with_stored_order``), or of the rows as
+    they come if raw has none.
     """
-    ordered = raw.withColumn("_pos", F.monotonically_increasing_id())
+    ordered = raw if "_pos" in raw.columns else raw.withColumn("_pos", F.monotonically_increasing_id())
     term = term_from_label(F.col("Semester"), strip_all_whitespace=True)
     grade = F.upper(F.trim(F.col("Grade").cast("string"), F.lit(" \t\n\r")))
     shaped = ordered.select(

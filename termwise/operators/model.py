@@ -90,20 +90,29 @@ def letter_for_mean(total, n):
     return F.when(n > 0, out.otherwise(F.lit("F")))
 
 
+def _with_derived_letters(enrollments: DataFrame, scored_rows: DataFrame) -> DataFrame:
+    """Enrollments with column derived_grade: the band of the term's mean score, or the old letter without scores."""
+    key = ["student_id", "course_id", "year", "term_name"]
+    derived = scored_rows.groupBy(*key).agg(
+        F.sum(fixed_point(F.col("score"))).alias("_total"), F.count(F.lit(1)).alias("_n")
+    ).select(*key, letter_for_mean(F.col("_total"), F.col("_n")).alias("_derived"))
+    return enrollments.join(derived, key, "left").withColumn("derived_grade", F.coalesce("_derived", "enrollment_grade"))
+
+
 def backfill_letter_grades(enrollments: DataFrame, scored_rows: DataFrame) -> DataFrame:
     """Replace each enrollment's letter with the band of its term's mean score.
 
     ``scored_rows`` are assessments with a valid score and date, repeats
     included. An enrollment without scores keeps its cleaned letter.
     """
-    key = ["student_id", "course_id", "year", "term_name"]
-    derived = scored_rows.groupBy(*key).agg(
-        F.sum(fixed_point(F.col("score"))).alias("_total"), F.count(F.lit(1)).alias("_n")
-    ).select(*key, letter_for_mean(F.col("_total"), F.col("_n")).alias("_derived"))
-    return enrollments.join(derived, key, "left").select(
-        *[F.coalesce("_derived", "enrollment_grade").alias(c) if c == "enrollment_grade" else F.col(c)
-          for c in CLEAN_COLUMNS["enrollments"]]
-    )
+    return _with_derived_letters(enrollments, scored_rows).withColumn("enrollment_grade", F.col("derived_grade")).select(
+        *CLEAN_COLUMNS["enrollments"])
+
+
+def letter_grade_changes(enrollments: DataFrame, scored_rows: DataFrame) -> DataFrame:
+    """Enrollments per pair of recorded letter and the letter that ``backfill_letter_grades`` gives, null included."""
+    return _with_derived_letters(enrollments, scored_rows).groupBy(
+        F.col("enrollment_grade").alias("recorded_grade"), "derived_grade").agg(F.count(F.lit(1)).alias("enrollment_count"))
 
 
 def modelling_gpa(gpa: Column) -> Column:

@@ -404,3 +404,58 @@ FROM (SELECT department, year, semester, count(*) AS graded_enrollments,
         count(*) FILTER (WHERE average_score < 40) AS failed_enrollments
       FROM master WHERE average_score IS NOT NULL GROUP BY department, year, semester)
 ORDER BY department NULLS LAST, year, semester""")
+
+
+CONSECUTIVE_ABSENCES_SQL = _with("""
+, days AS (
+  SELECT student_id, course_id, year, term_name, event_date, max(attended_flag) AS attended
+  FROM clean_attendance GROUP BY ALL),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, course_id, year, term_name ORDER BY event_date)
+    - row_number() OVER (PARTITION BY student_id, course_id, year, term_name, attended ORDER BY event_date) AS island,
+    count(*) OVER (PARTITION BY student_id, course_id, year, term_name) AS class_days
+  FROM days),
+runs AS (
+  SELECT student_id, course_id, year, term_name, class_days, count(*) AS longest_run,
+    min(event_date) AS run_start, max(event_date) AS run_end
+  FROM placed WHERE attended = 0 GROUP BY student_id, course_id, year, term_name, class_days, island)
+SELECT * FROM runs
+QUALIFY row_number() OVER (PARTITION BY student_id, course_id, year, term_name ORDER BY longest_run DESC, run_start) = 1""")
+STUDENT_CREDIT_PROGRESS_SQL = _with("""
+SELECT student_id, CAST(sum(credits) AS BIGINT) AS registered_credits,
+  CAST(coalesce(sum(credits) FILTER (WHERE best >= 40), 0) AS BIGINT) AS earned_credits
+FROM (SELECT student_id, course_id, credits, max(average_score) AS best FROM master GROUP BY ALL) GROUP BY student_id""")
+# The events that were recorded before the day of the warnings stand in for all events.
+TERM_EARLY_WARNINGS_SQL = _with("""
+SELECT student_id, course_id, average_score, assessment_count, attendance_percentage, class_count,
+  concat_ws('; ', CASE WHEN average_score < 60 THEN 'Low average score' END,
+    CASE WHEN attendance_percentage < 65 THEN 'Low attendance' END) AS warning_reasons
+FROM master WHERE year = 2025 AND term_name = 'Fall' AND (average_score < 60 OR attendance_percentage < 65)""").replace(
+    "FROM grades)", "FROM grades WHERE RecordedAt < '2025-10-15 00:00:00+00'::TIMESTAMPTZ)").replace(
+    "FROM attendance)", "FROM attendance WHERE RecordedAt < '2025-10-15 00:00:00+00'::TIMESTAMPTZ)")
+LETTER_GRADE_CHANGES_SQL = f"""
+SELECT e.enrollment_grade AS recorded_grade, b.enrollment_grade AS derived_grade, count(*) AS enrollment_count
+FROM ({_with("SELECT * FROM clean_enrollments")}) e JOIN ({BACKFILL_LETTER_GRADES_SQL}) b USING (enrollment_id)
+GROUP BY ALL"""
+
+
+def _quality(table: str, column: str, accepted: str) -> str:
+    missing = f"coalesce({_trim(f'CAST({column} AS VARCHAR)')} = '', true)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {missing}) AS missing_count, "
+            f"count(*) FILTER (WHERE NOT {missing} AND ({accepted}) IS NULL) AS invalid_count FROM {table}")
+
+
+RAW_QUALITY_REPORT_SQL = " UNION ALL ".join([
+    _quality("students", "Gender", f"CASE WHEN lower({_trim('Gender')}) IN ('male', 'female') THEN 1 END"),
+    _quality("students", "DateOfBirth", _strict_date("DateOfBirth")),
+    _quality("students", "GPA", _in_range(_number("GPA"), 0.0, 4.0)),
+    _quality("courses", "Credits", _in_range(_whole("Credits", "INTEGER"), 1, 6)),
+    _quality("enrollments", "Semester", _TERM),
+    _quality("enrollments", "Year", _in_range("Year", 2000, 2100)),
+    _quality("enrollments", "Grade", f"CASE WHEN upper({_trim('Grade')}) IN ('A', 'B', 'C', 'D', 'F') THEN 1 END"),
+    _quality("grades", "Score", _in_range(_number("Score"), 0.0, 100.0)),
+    _quality("grades", "Date", _tolerant_date("Date")),
+    _quality("attendance", "AttendanceStatus", f"CASE WHEN lower({_trim('AttendanceStatus')}) IN ('present', 'absent') THEN 1 END"),
+    _quality("attendance", "Date", _tolerant_date("Date")),
+])

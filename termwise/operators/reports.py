@@ -10,6 +10,8 @@ by a merge of k rows per partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,36 +157,41 @@ def department_performance(master: DataFrame) -> DataFrame:
     ).orderBy(F.desc("department_average_score"), F.asc_nulls_last("department"))
 
 
+def cohort_sizes(summary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Metric and value of the three cohorts, counted in one pass over the student summary."""
+    low_score = F.col("overall_average_score") < F.lit(thresholds.low)
+    cohorts = {
+        "high_performing_students": F.col("overall_average_score") >= F.lit(thresholds.high),
+        "low_performing_students": low_score,
+        "at_risk_students": low_score | (F.col("overall_attendance_percentage") < F.lit(thresholds.attendance))
+        | (F.col("failed_courses") >= F.lit(thresholds.multiple_failures)),
+    }
+    sizes = summary.agg(*[F.count_if(belongs).alias(name) for name, belongs in cohorts.items()])
+    return sizes.select(F.posexplode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in cohorts]))
+                        ).select("pos", "col.*")
+
+
+def _numbered_counts(tables: dict[str, DataFrame], name_column: str, count_column: str) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).alias(count_column)).select(F.lit(pos).alias("pos"), F.lit(name).alias(name_column), count_column)
+              for pos, (name, df) in enumerate(tables.items())]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
+    """Rows of each table, in the order of the tables."""
+    return _numbered_counts(tables, name_column, "row_count").orderBy("pos").select(name_column, "row_count")
+
+
 def analytics_overview(students: DataFrame, courses: DataFrame, enrollments: DataFrame,
                        grade_sum: DataFrame, attendance_sum: DataFrame, summary: DataFrame,
                        thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Eight headline counts: table sizes and the three (overlapping) cohort sizes.
-
-    The cohorts are counted in one pass over the student summary.
-    """
-    cohorts = summary.agg(
-        F.count_if(F.col("overall_average_score") >= F.lit(thresholds.high)).alias("high_performing_students"),
-        F.count_if(F.col("overall_average_score") < F.lit(thresholds.low)).alias("low_performing_students"),
-        F.count_if(
-            (F.col("overall_average_score") < F.lit(thresholds.low))
-            | (F.col("overall_attendance_percentage") < F.lit(thresholds.attendance))
-            | (F.col("failed_courses") >= F.lit(thresholds.multiple_failures))
-        ).alias("at_risk_students"),
-    )
-    sizes = [
-        ("total_students", students), ("total_courses", courses), ("total_enrollments", enrollments),
-        ("total_grade_summary_records", grade_sum), ("total_attendance_summary_records", attendance_sum),
-    ]
-    rows = None
-    for pos, (metric, table) in enumerate(sizes):
-        one = table.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(pos).alias("_pos"), F.lit(metric).alias("metric"), "value")
-        rows = one if rows is None else rows.unionByName(one)
-    cohort_rows = cohorts.select(F.explode(F.array(*[
-        F.struct(F.lit(5 + i).alias("_pos"), F.lit(name).alias("metric"), F.col(name).alias("value"))
-        for i, name in enumerate(["high_performing_students", "low_performing_students", "at_risk_students"])
-    ])).alias("r")).select("r.*")
-    return rows.unionByName(cohort_rows).orderBy("_pos").select("metric", "value")
+    """Eight headline counts: table sizes and the three (overlapping) cohort sizes."""
+    tables = {
+        "total_students": students, "total_courses": courses, "total_enrollments": enrollments,
+        "total_grade_summary_records": grade_sum, "total_attendance_summary_records": attendance_sum,
+    }
+    cohorts = cohort_sizes(summary, thresholds).withColumn("pos", F.col("pos") + len(tables))
+    return _numbered_counts(tables, "metric", "value").unionByName(cohorts).orderBy("pos").select("metric", "value")
 
 
 def top_subjects(subjects: DataFrame, k: int = 10) -> DataFrame:
@@ -203,15 +210,9 @@ def semester_trend(semesters: DataFrame) -> DataFrame:
     ).orderBy("year", "semester")
 
 
-def classification_counts(high: DataFrame, low: DataFrame, at_risk: DataFrame) -> DataFrame:
+def classification_counts(summary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Sizes of the three overlapping cohorts, labelled for display."""
-    parts = [("High-performing students", high), ("Low-performing students", low), ("At-risk students", at_risk)]
-    out = None
-    for pos, (label, table) in enumerate(parts):
-        one = table.agg(F.count(F.lit(1)).alias("count")).select(
-            F.lit(pos).alias("_pos"), F.lit(label).alias("classification"), "count")
-        out = one if out is None else out.unionByName(one)
-    return out.orderBy("_pos").select("classification", "count")
+    return classification_counts_from_overview(cohort_sizes(summary, thresholds))
 
 
 def classification_counts_from_overview(overview: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
 from termwise.operators import reports
+from termwise.operators.cleaning import quarantine_rejected_rows
+from termwise.operators.model import performance_master
 from termwise.plans.model import CleanModel, build_model
 from termwise.schemas import CLEAN_COLUMNS, STUDENT_REPORT_COLUMNS
 from termwise.sources.csv_io import (
@@ -61,23 +64,19 @@ STUDENT_LEVEL_REPORTS = {"high_performing_students", "low_performing_students",
 
 def stage_row_counts(raw: RawTables, m: CleanModel) -> DataFrame:
     """Rows of every raw input and every cleaned and derived table."""
-    tables = [(f"{name}_raw", getattr(raw, name)) for name in RAW_TABLES] + [
-        ("students_clean", m.students), ("courses_clean", m.courses), ("enrollments_clean", m.enrollments),
-        ("grades_clean", m.grades), ("attendance_clean", m.attendance),
-        ("grade_summary", m.aligned_grade_summary), ("attendance_summary", m.aligned_attendance_summary),
-        ("student_performance_master", m.master),
-    ]
-    out = None
-    for pos, (name, df) in enumerate(tables):
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(pos).alias("_pos"), F.lit(name).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out.orderBy("_pos").select("table_name", "row_count")
+    tables = {f"{name}_raw": getattr(raw, name) for name in RAW_TABLES} | {
+        "students_clean": m.students, "courses_clean": m.courses, "enrollments_clean": m.enrollments,
+        "grades_clean": m.grades, "attendance_clean": m.attendance,
+        "grade_summary": m.aligned_grade_summary, "attendance_summary": m.aligned_attendance_summary,
+        "student_performance_master": m.master,
+    }
+    return reports.row_counts(tables, "table_name")
 
 
 def _persisted(m: CleanModel) -> list[DataFrame]:
-    keep = [m.students, m.courses, m.enrollments, m.grades, m.attendance, m.grade_summary,
-            m.attendance_summary, m.aligned_grade_summary, m.aligned_attendance_summary, m.master]
+    # Each of these is written, counted and read by later tables.
+    keep = [m.students, m.courses, m.enrollments, m.grades, m.attendance, m.aligned_grade_summary,
+            m.aligned_attendance_summary, m.master]
     for df in keep:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     return keep
@@ -90,15 +89,20 @@ def clean_and_build_master(spark: SparkSession, input_dir: str, output_dir: str,
     Returns the master table and the stage row counts. The written tables are
     students_csv, courses_csv, enrollments_csv (valid enrollments), grades_csv,
     attendance_csv, grade_summary_csv and attendance_summary_csv (aligned to
-    valid enrollments) and student_performance_master_csv.
+    valid enrollments) and student_performance_master_csv. Beside them,
+    quarantined_rows_csv lists the raw events that cleaning removed, with the
+    reason.
     """
     raw = read_raw_tables(spark, input_dir, input_format)
     m = build_model(raw)
+    # A report alone is faster without these tables; here they are at hand.
+    m.master = performance_master(m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary, m.students, m.courses)
     kept = _persisted(m)
     try:
         tables = m.clean_tables()
         for folder, df in tables.items():
             write_table_csv(df, os.path.join(output_dir, folder))
+        write_table_csv(quarantine_rejected_rows(raw.grades, raw.attendance), os.path.join(output_dir, "quarantined_rows_csv"))
         counts = stage_row_counts(raw, m)
         counts_rows = counts.collect()
         for row in counts_rows:
@@ -200,13 +204,7 @@ def reload_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame
 
 def report_row_counts(spark: SparkSession, reports_dir: str) -> DataFrame:
     """Data rows of each reloaded report."""
-    loaded = reload_reports(spark, reports_dir)
-    out = None
-    for pos, (name, df) in enumerate(loaded.items()):
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(pos).alias("_pos"), F.lit(name).alias("report_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out.orderBy("_pos").select("report_name", "row_count")
+    return reports.row_counts(reload_reports(spark, reports_dir), "report_name")
 
 
 def presentation_tables(spark: SparkSession, reports_dir: str, k: int = 10) -> dict[str, DataFrame]:
@@ -224,11 +222,17 @@ def presentation_tables(spark: SparkSession, reports_dir: str, k: int = 10) -> d
     }
 
 
-def presentation_table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of each presentation table, as (table_name, row_count)."""
-    out = None
-    for pos, (name, df) in enumerate(tables.items()):
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(pos).alias("_pos"), F.lit(name).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out.orderBy("_pos").select("table_name", "row_count")
+def publish_presentation_tables(spark: SparkSession, reports_dir: str, output_dir: str, k: int = 10) -> DataFrame:
+    """Write every presentation table as one ordered CSV file in its own folder.
+
+    Returns their rows in one table: table_name, position (from 1) and the row
+    as a JSON object. None of the tables grows with the number of students.
+    """
+    rows = []
+    for name, table in presentation_tables(spark, reports_dir, k).items():
+        path = os.path.join(output_dir, f"{name}_csv")
+        write_report_csv(table, path)
+        written = read_typed_csv(spark, path)
+        rows.append(written.select(F.lit(name).alias("table_name"), (F.monotonically_increasing_id() + 1).alias("position"),
+                                   F.to_json(F.struct(*written.columns), {"ignoreNullFields": "false"}).alias("row")))
+    return reduce(DataFrame.unionByName, rows)

@@ -8,12 +8,14 @@ clean model, so Spark plans each job as a whole from the raw scans.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import DEFAULT_THRESHOLDS
-from termwise.operators import cleaning, fits, model, profiling, reports, timeliness
+from termwise.operators import advising, cleaning, fits, model, profiling, reports, timeliness
 from termwise.plans.model import CleanModel, build_model
-from termwise.sources.raw import read_raw_tables
+from termwise.sources.raw import read_raw_tables, with_stored_order
 
 
 def load_model(spark: SparkSession, data_dir: str) -> CleanModel:
@@ -52,8 +54,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_seed_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir)
-    return cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
+    return _seed(spark, data_dir)[1]
 
 
 def backfill_letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +177,7 @@ def semester_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = student_summary(spark, data_dir)
-    return reports.classification_counts(
-        reports.high_performers(summary), reports.low_performers(summary), reports.at_risk_students(summary))
+    return reports.classification_counts(student_summary(spark, data_dir))
 
 
 def risk_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +200,7 @@ def late_arrivals_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles of raw tables ------------------------------------------------------
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir)
-    seed = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
+    raw, seed = _seed(spark, data_dir)
     return profiling.category_distribution(raw.students, raw.courses, seed)
 
 
@@ -215,8 +213,7 @@ def baseline_present_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir)
-    seed = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
+    raw, seed = _seed(spark, data_dir)
     return profiling.next_keys(raw.students, raw.courses, seed)
 
 
@@ -285,7 +282,7 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed(spark: SparkSession, data_dir: str):
     raw = read_raw_tables(spark, data_dir)
-    seed_enrollments = cleaning.prepare_seed_enrollments(raw.enrollments, raw.students, raw.courses)
+    seed_enrollments = cleaning.prepare_seed_enrollments(with_stored_order(raw.enrollments), raw.students, raw.courses)
     return raw, seed_enrollments
 
 
@@ -342,3 +339,28 @@ def subject_attendance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.course_load_outcomes(load_model(spark, data_dir).master)
+
+
+# Reports for advisers ------------------------------------------------------
+
+def consecutive_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return advising.consecutive_absences(load_model(spark, data_dir).attendance)
+
+
+def student_credit_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return advising.student_credit_progress(load_model(spark, data_dir).master)
+
+
+def term_early_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings as of 15 October 2025, half-way through that year's Fall term."""
+    m = load_model(spark, data_dir)
+    return advising.term_early_warnings(m.enrollments, m.raw.grades, m.raw.attendance, datetime(2025, 10, 15, tzinfo=timezone.utc))
+
+
+def letter_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = load_model(spark, data_dir)
+    return model.letter_grade_changes(m.all_enrollments, cleaning.valid_grade_rows(m.raw.grades))
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.raw_quality_report(read_raw_tables(spark, data_dir))

@@ -19,7 +19,7 @@ from termwise.config import require_checkpoint_dir
 from termwise.functions.text import normalized_key
 from termwise.operators import cleaning, expand, faults, model, profiling
 from termwise.sources.csv_io import write_table_csv
-from termwise.sources.raw import read_raw_tables
+from termwise.sources.raw import read_raw_tables, with_stored_order
 
 # Fault rates and invalid-value pools of each generated table.
 STUDENT_FAULTS = {"major_null": 0.003, "gender_upper": 0.005, "gpa_bad": 0.003}
@@ -33,10 +33,13 @@ BAD_ATTENDANCE_DATES = ("2025/15/02", "wrong_date", "2022-02-31")
 
 
 def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target_students: int,
-                     target_courses: int, seed: int = 42) -> DataFrame:
-    """Write five grown, deliberately dirty raw tables; returns (table_name, row_count)."""
+                     target_courses: int, seed: int = 42, seed_format: str = "parquet") -> DataFrame:
+    """Write five grown, deliberately dirty raw tables; returns (table_name, row_count).
+
+    seed_format is parquet or csv, as the seed's tables are stored.
+    """
     require_checkpoint_dir(spark)
-    raw = read_raw_tables(spark, seed_dir)
+    raw = read_raw_tables(spark, seed_dir, seed_format)
     types = sorted(r[0] for r in profiling.assignment_types(raw.grades).collect())
     present_rate = profiling.baseline_present_rate(raw.attendance).first()[0]
 
@@ -52,7 +55,7 @@ def scale_up_dataset(spark: SparkSession, seed_dir: str, output_dir: str, target
     courses = faults.inject_case_noise(courses, "Department", COURSE_FAULTS["department_lower"], seed,
                                        ["CourseID", "CourseName"], forms=("lower",)).checkpoint()
 
-    seed_enrollments = cleaning.prepare_seed_enrollments(raw.enrollments, students, courses)
+    seed_enrollments = cleaning.prepare_seed_enrollments(with_stored_order(raw.enrollments), students, courses)
     enrollments = expand.expand_enrollments(students, courses, seed_enrollments, seed).checkpoint()
 
     grades = expand.expand_grades(enrollments, students, types, seed)

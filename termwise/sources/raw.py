@@ -80,6 +80,13 @@ def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parque
     return df
 
 
+def with_stored_order(table: DataFrame) -> DataFrame:
+    """Add column _pos, which orders the rows of a table read from files as they are
+    stored: files by path, rows by their place in the file. Spark itself reads large files first."""
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    return table.withColumn("_pos", F.struct(*place, F.monotonically_increasing_id().alias("row")))
+
+
 def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RawTables:
     """All five raw tables of a dataset folder."""
     return RawTables(**{n: read_raw_table(spark, base, n, fmt) for n in RAW_TABLES})

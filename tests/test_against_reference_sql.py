@@ -49,6 +49,11 @@ CASES = {
     "assignment_types": R.ASSIGNMENT_TYPES_SQL,
     "student_term_trend": R.STUDENT_TERM_TREND_SQL,
     "department_term_failures": R.DEPARTMENT_TERM_FAILURES_SQL,
+    "consecutive_absences": R.CONSECUTIVE_ABSENCES_SQL,
+    "student_credit_progress": R.STUDENT_CREDIT_PROGRESS_SQL,
+    "term_early_warnings": R.TERM_EARLY_WARNINGS_SQL,
+    "letter_grade_changes": R.LETTER_GRADE_CHANGES_SQL,
+    "raw_quality_report": R.RAW_QUALITY_REPORT_SQL,
 }
 ORDERED = {"high_performers", "low_performers", "at_risk_students", "top_students", "bottom_students",
            "average_marks_by_semester", "analytics_overview", "semester_trend", "classification_counts",

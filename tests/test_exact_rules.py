@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from termwise.functions.parse import strict_date
 from termwise.functions.rounding import fixed_point, mean_of_fixed_point
-from termwise.operators import expand, faults, model, reports
+from termwise.operators import advising, cleaning, expand, faults, model, reports
 from termwise.sources.csv_io import write_table_csv
-from termwise.sources.raw import read_text_csv
+from termwise.sources.raw import read_text_csv, with_stored_order
 
 
 def test_means_just_below_a_limit(spark):
@@ -74,3 +74,26 @@ def test_late_days_are_utc_days(spark):
         assert late_arrivals_by_term(grades, attendance).first().max_delay_days == 30
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_first_seed_row_is_the_first_as_stored(spark, tmp_path):
+    columns = "EnrollmentID long, StudentID long, CourseID string, Semester string, Year int, Grade string, Source string"
+    row = (1, 1, "C1", "Fall", 2024)
+    spark.createDataFrame([(*row, "A", "first")], columns).coalesce(1).write.parquet(str(tmp_path / "t" / "a"))
+    # The second file is larger, so Spark reads it first.
+    larger = [(*row, "B", "second")] + [(n, n, "C1", "Fall", 2024, "C", f"filler {n}") for n in range(2, 3000)]
+    spark.createDataFrame(larger, columns).coalesce(1).write.parquet(str(tmp_path / "t" / "b"))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t"))
+    seed = cleaning.prepare_seed_enrollments(with_stored_order(stored.select(*stored.columns)), stored.select("StudentID"),
+                                             stored.select("CourseID"))
+    assert [r.Source for r in seed.where("EnrollmentID = 1").collect()] == ["first"]
+
+
+def test_longest_run_of_missed_days(spark):
+    # Made-up sessions of one term: missed on the 1st, 4th and 5th, again on the 8th and 9th.
+    days = [("2024-03-01", 0), ("2024-03-02", 0), ("2024-03-02", 1), ("2024-03-04", 0), ("2024-03-05", 0), ("2024-03-06", 1),
+            ("2024-03-08", 0), ("2024-03-09", 0)]
+    rows = spark.createDataFrame([(1, "C1", 2024, "Spring", *day) for day in days],
+                                 "student_id long, course_id string, year int, term_name string, event_date string, attended_flag int")
+    found = advising.consecutive_absences(rows.withColumn("event_date", F.to_date("event_date"))).first()
+    assert (found.class_days, found.longest_run, str(found.run_start), str(found.run_end)) == (7, 2, "2024-03-04", "2024-03-05")

@@ -1,6 +1,7 @@
 """Laws, brute-force checks and exact round trips for jobs without a single SQL statement."""
 
 import datetime
+import json
 import os
 
 import numpy as np
@@ -130,12 +131,18 @@ def test_expanded_enrollments_respect_loads(spark, small):
     assert new.select("EnrollmentID").distinct().count() == new.count()
 
 
-def test_incremental_refresh_equals_full_build(spark, small, tmp_path):
+def test_incremental_refresh_equals_full_build(spark, small, tmp_path, monkeypatch):
     grades = spark.read.parquet(os.path.join(small, "grades.parquet"))
     cut = grades.select(F.percentile_approx(F.col("RecordedAt").cast("double"), 0.5)).first()[0]
     cut_ts = datetime.datetime.fromtimestamp(cut, datetime.UTC).replace(tzinfo=None)
     state = str(tmp_path / "state")
     incremental.refresh(spark, small, state, 0, until=cut_ts)
+    before = incremental.read_master(spark, state)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "performance_master", lambda *tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh(spark, small, state, 1, since=cut_ts)
+    assert incremental.read_master(spark, state).exceptAll(before).count() == 0
     got = incremental.refresh(spark, small, state, 1, since=cut_ts)
     full = runs.performance_master(spark, small)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
@@ -165,6 +172,12 @@ def test_csv_round_trip_of_the_cleaning_job(spark, small, tmp_path):
     sizes = {r.report_name: r.row_count for r in jobs.report_row_counts(spark, str(tmp_path / "reports")).collect()}
     assert sizes["analytics_overview"] == 8
     assert sizes["average_marks_by_subject"] == runs.average_marks_by_subject(spark, small).count()
+    shown = jobs.publish_presentation_tables(spark, str(tmp_path / "reports"), str(tmp_path / "shown")).collect()
+    trend = [json.loads(r.row) for r in sorted(shown, key=lambda r: r.position) if r.table_name == "semester_trend"]
+    assert [(r["period"], r["average_mark"]) for r in trend] == [(r.period, r.average_mark) for r in runs.semester_trend(spark, small).collect()]
+    assert (tmp_path / "shown" / "top_subjects_csv" / "_SUCCESS").exists()
+    rejected = read_text_csv(spark, str(tmp_path / "clean" / "quarantined_rows_csv"))
+    assert rejected.count() == runs.quarantine_rejected_rows(spark, small).count()
     with pytest.raises(FileNotFoundError, match="average_marks_by_semester.*at_risk_students"):
         jobs.reload_reports(spark, str(tmp_path / "missing"))
 

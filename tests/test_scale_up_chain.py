@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 
 from termwise.plans import jobs
 from termwise.plans.scale_up import scale_up_dataset
+from termwise.sources.csv_io import write_table_csv
+from termwise.sources.raw import RAW_TABLES
 
 
 def test_scaled_dataset_feeds_the_cleaning_and_reporting_jobs(spark, data_root, tmp_path):
     seed_dir = os.path.join(data_root, "sf0.001")
     seed_students = spark.read.parquet(os.path.join(seed_dir, "students.parquet")).count()
     seed_courses = spark.read.parquet(os.path.join(seed_dir, "courses.parquet")).count()
+    csv_seed = tmp_path / "seed"
+    for name in RAW_TABLES:
+        table = spark.read.parquet(os.path.join(seed_dir, f"{name}.parquet"))
+        write_table_csv(table.select(*[F.col(c).cast("string") for c in table.columns]), str(csv_seed / f"{name}.csv"))
     out = str(tmp_path / "grown")
     sizes = {r.table_name: r.row_count for r in
-             scale_up_dataset(spark, seed_dir, out, seed_students + 60, seed_courses + 20, seed=9).collect()}
+             scale_up_dataset(spark, str(csv_seed), out, seed_students + 60, seed_courses + 20, seed=9, seed_format="csv").collect()}
     assert sizes["students"] == seed_students + 60 and sizes["courses"] == seed_courses + 20
 
     grades = spark.read.option("header", True).csv(os.path.join(out, "grades.csv"))
