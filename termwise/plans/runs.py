@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import DEFAULT_THRESHOLDS
-from termwise.operators import advising, cleaning, fits, model, profiling, reports, timeliness
+from termwise.operators import advising, cleaning, fits, model, profiling, reports, risk_model, timeliness
 from termwise.plans.model import CleanModel, build_model
 from termwise.sources.raw import read_raw_tables, with_stored_order
 
@@ -357,6 +357,11 @@ def term_early_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return advising.term_early_warnings(m.enrollments, m.raw.grades, m.raw.attendance, datetime(2025, 10, 15, tzinfo=timezone.utc))
 
 
+def next_semester_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk in the second semester of 2025, the last of the calendar."""
+    return risk_model.next_semester_risk(load_model(spark, data_dir).master, 2025, 2)
+
+
 def letter_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     m = load_model(spark, data_dir)
     return model.letter_grade_changes(m.all_enrollments, cleaning.valid_grade_rows(m.raw.grades))
