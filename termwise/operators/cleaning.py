@@ -122,8 +122,14 @@ def _event_keys(raw: DataFrame) -> list[Column]:
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
+    """Add year, term_name and semester of event_date, which isn't null in any row.
+
+    The fallbacks are never used. They tell Spark that these join keys can't be
+    null; it would otherwise check that in the scan, parsing every date again.
+    """
     term = term_of_date(F.col("event_date"))
-    return df.withColumns({"year": F.year("event_date"), "term_name": term, "semester": semester_of_term(term)})
+    return df.withColumns({"year": F.coalesce(F.year("event_date"), F.lit(0)), "term_name": F.coalesce(term, F.lit("")),
+                           "semester": F.coalesce(semester_of_term(term), F.lit(0))})
 
 
 # Raw rows equal in these columns are one delivery repeated (ids aside).
