@@ -38,9 +38,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Constraint inference would add NOT NULL checks on every derived join key
-    # (year, term, semester computed from the parsed event date) and push them
-    # into the scan filter, where each check re-runs the date parsing; the
+    # Constraint inference would add NOT NULL checks on derived join keys and push
+    # them into the scan filter, where each check parses the raw text again; the
     # cleaners already drop NULL keys explicitly.
     "spark.sql.constraintPropagation.enabled": "false",
     # The streaming summaries remember every distinct delivery so that late
