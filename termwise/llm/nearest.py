@@ -104,6 +104,27 @@ def _closest(most: int) -> Callable:
     return run
 
 
+def _best_in_buckets(asked: DataFrame, index: DataFrame, most: int) -> DataFrame:
+    """For every query (row, vector), the ``most`` nearest vectors (row, id, vector) that share a bucket with it."""
+
+    # One row for each bucket, of which a table has twice as many as vectors have components, or up to four times.
+    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
+        return side.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias(name))
+
+    counts = F.broadcast(blocks(index, VECTOR_BLOCK, "vector_blocks").join(blocks(asked, QUERY_BLOCK, "query_blocks"), "bucket"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (side.join(counts, "bucket")
+                .withColumn(own, F.pmod(F.xxhash64("row"), F.col(f"{own}s")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+                .drop("vector_blocks", "query_blocks").groupBy("bucket", "vector_block", "query_block"))
+
+    found = dealt(asked, "query_block", "vector_block").cogroup(dealt(index, "vector_block", "query_block")).applyInArrow(
+        _closest(most), "query long, row long, id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id", "row"))
+    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= most)
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20, id_column: str = "vec_id",
                     vector_column: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """For every row of vectors that is_query selects, the ``most`` others of largest inner product.
@@ -111,8 +132,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20, id_col
     Returns query_id, rank (from 1), id and score (a double). Ties go to the
     smaller id. Rows with equal ids are different vectors. A null, empty or
     zero vector, one with a null or non-finite component, one without an id
-    and one whose length isn't the most common take no part. More tables or
-    probes find more of the true neighbours.
+    and one whose length isn't the most common take no part. Where there are
+    fewer than ``most`` others, all of them are returned. More tables or probes
+    find more of the true neighbours.
     """
     vector = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
@@ -122,30 +144,22 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20, id_col
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(length)).first()[0] or 1.0
+    count, longest = rows.agg(F.count("*"), F.max(length)).first()
 
     # Of equal vectors, a query's nearest can only be those with the smallest ids.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id", "row"))
     index = rows.select("row", "id", "vector").withColumn("place", place).where(F.col("place") <= most + 1).drop("place")
     asked = rows.where("asks").select("row", "vector")
-    index = index.mapInArrow(_buckets(longest, False, tables, 1), "row long, id long, vector array<double>, bucket long")
-    asked = asked.mapInArrow(_buckets(longest, True, tables, probes), "row long, vector array<double>, bucket long")
-
-    # One row for each bucket, of which a table has twice as many as vectors have components, or up to four times.
-    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias(name))
-
-    counts = F.broadcast(blocks(index, VECTOR_BLOCK, "vector_blocks").join(blocks(asked, QUERY_BLOCK, "query_blocks"), "bucket"))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.join(counts, "bucket")
-                .withColumn(own, F.pmod(F.xxhash64("row"), F.col(f"{own}s")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-                .drop("vector_blocks", "query_blocks").groupBy("bucket", "vector_block", "query_block"))
-
-    found = dealt(asked, "query_block", "vector_block").cogroup(dealt(index, "vector_block", "query_block")).applyInArrow(
-        _closest(most), "query long, row long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id", "row"))
-    best = found.distinct().withColumn("rank", rank).where(F.col("rank") <= most)
+    near = durable(_best_in_buckets(
+        asked.mapInArrow(_buckets(longest or 1.0, True, tables, probes), "row long, vector array<double>, bucket long"),
+        index.mapInArrow(_buckets(longest or 1.0, False, tables, 1), "row long, id long, vector array<double>, bucket long"), most))
+
+    # Queries that met too few vectors, as in small tables, are compared with all of them.
+    full = near.where(F.col("rank") == min(most, count - 1)).select("query")
+    short = asked.withColumnsRenamed({"row": "query", "vector": "asked"}).join(full, "query", "left_anti")
+    everything = F.lit(-1).cast("long").alias("bucket")
+    rest = _best_in_buckets(short.select(F.col("query").alias("row"), F.col("asked").alias("vector"), everything),
+                            index.select("*", everything), most)
+    best = near.join(full, "query", "left_semi").unionByName(rest)
     names = rows.where("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"))
     return best.join(names, "query").select("query_id", "rank", "id", "score")

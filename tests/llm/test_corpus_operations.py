@@ -135,6 +135,20 @@ def test_nearest_vectors_reach_the_true_ones(spark):
     assert hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 12, 40])
+def test_small_tables_fill_every_list_of_neighbours(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(df, F.col("vec_id") % 5 == 0).collect()
+    for query in range(0, size, 5):
+        own = sorted((r.rank, r.id) for r in found if r.query_id == query)
+        assert [rank for rank, _ in own] == list(range(1, min(20, size - 1) + 1))
+        if size <= 21:
+            score = vectors @ vectors[query]
+            assert [i for _, i in own] == [i for i in np.argsort(-score) if i != query]
+    assert len(found) == len(range(0, size, 5)) * min(20, max(0, size - 1))
+
+
 def test_chain_marginals_match_all_labellings():
     odds, moves = np.array([0.5, -1.0, 2.0, 0.3]), np.array([[0.7, -0.2], [0.1, 0.4]])
     found, _ = line_quality.marginals(odds, np.array([0, 3, 4]), moves)
