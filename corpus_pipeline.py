@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm import decontamination, line_quality, mixing, near_duplicates, queries, repeated_passages
-from termwise.llm.storage import shared_folder
+from termwise.llm.storage import row_place, shared_folder
 
 # Documents whose lines are good with a lower mean probability are rejected.
 LEAST_QUALITY = 0.5
@@ -25,7 +25,7 @@ LEAST_QUALITY = 0.5
 
 def _rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of docs whose place is in column row of kept."""
-    placed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    placed = docs.select(row_place(docs).alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return placed.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 

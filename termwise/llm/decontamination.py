@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termwise.llm.storage import durable
+from termwise.llm.storage import durable, row_place
 from termwise.llm.word_hashes import LETTERS_AND_DIGITS, mix, pieces, sequence_hashes, split_words
 
 SHINGLE = 5
@@ -112,7 +112,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     """What every row of docs holds of the benchmark's items.
 
     Returns one row per row of docs: row (its place in docs, as
-    monotonically_increasing_id gives it), id, n_words, n_hit (words inside
+    storage.row_place gives it), id, n_words, n_hit (words inside
     any occurrence of a window), items (sorted distinct ids, as text, of the
     items that such windows belong to). Words are runs of ASCII letters and
     digits and of all characters outside ASCII, A-Z in lower case. An item
@@ -125,7 +125,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
     windows = durable(items.mapInArrow(_item_windows(window), "item string, name long, length long, at long, shingle long"))
     lengths = sorted(int(r[0]) for r in windows.select("length").distinct().collect())  # window values at most
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(row_place(docs).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = T.StructType([texts.schema["row"], texts.schema["id"], *T._parse_datatype_string(
         "n_words long, entries array<struct<place: long, shingle: long, names: array<long>>>").fields])
     filter_ = spark.sparkContext.broadcast(_filter(windows))

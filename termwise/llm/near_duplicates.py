@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termwise.llm.components import connected_components
-from termwise.llm.storage import durable
+from termwise.llm.storage import durable, row_place
 from termwise.llm.word_hashes import mix, pieces, sequence_hashes, split_words, whole_groups
 
 BANDS = 20
@@ -225,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The near-duplicate group of every row of docs.
 
     Returns one row per row of docs: row (its place in docs, as
-    monotonically_increasing_id gives it), id, n_shingles, component (the
+    storage.row_place gives it), id, n_shingles, component (the
     group's smallest id) and first_row (the group's first row in order of id,
     then place). A text without words, an empty or a null one is a group of
     its own. Rows with equal ids count as separate documents; null ids come
@@ -233,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     aren't read. docs must give its rows in the same order when read again,
     as files do.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
+    texts = docs.select(row_place(docs).alias("row"), F.col(id_column).alias("id"),
                         F.col(text_column).alias("text"))
     sketches = [T.StructField(name, T.LongType()) for name in _SKETCH]
     schema = T.StructType([texts.schema["row"], texts.schema["id"], T.StructField("n_shingles", T.LongType()),

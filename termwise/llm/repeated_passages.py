@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termwise.llm.storage import row_place
 from termwise.llm.word_hashes import Words, mix, pieces, range_hashes, sequence_hashes, split_words, whole_groups
 
 ROUNDS = 4
@@ -246,7 +247,7 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", window:
     in the same order when read again, as files do.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    texts = docs.select(F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"),
+    texts = docs.select(F.shiftright(row_place(docs), BLOCK_BITS).alias("block"),
                         F.struct(*others, F.lit(0).alias("_")).alias("doc"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = 1 + size // TEXT_PER_PART

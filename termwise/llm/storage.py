@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwise.config import checkpoint_root
 
@@ -25,3 +26,16 @@ def durable(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def row_place(docs: DataFrame) -> Column:
+    """The place of each row in docs, the same whenever the files behind docs are read.
+
+    Spark cuts files by the number of cores that it has at that moment, so an
+    executor lost or gained between two reads would number the rows anew. The
+    session therefore keeps today's number, unless it already has one set.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return F.monotonically_increasing_id()

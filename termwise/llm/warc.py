@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from termwise.llm.storage import row_place
+
 PARTITION_BYTES = 128 << 20
 # Equal payloads from this size on are stored once.
 LEAST_SHARED_BYTES = 100
@@ -196,7 +198,7 @@ def page_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
     others revisit it. Smaller ones are all responses. A null page is empty.
     """
     payload = F.encode(F.coalesce(F.col(html_column), F.lit("")), "UTF-8")
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("string").alias("name"),
+    rows = pages.select(row_place(pages).alias("row"), F.col(id_column).cast("string").alias("name"),
                         F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id")).alias("order"),
                         F.col(url_column).alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.llm import decontamination, languages, line_quality, mixing, near_duplicates, nearest, repeated_passages, toxicity, word_hashes
+from termwise.llm import decontamination, languages, line_quality, mixing, near_duplicates, nearest, repeated_passages, storage, toxicity, word_hashes
 
 
 def words(n, seed, vocabulary=5000):
@@ -149,6 +149,23 @@ def test_small_tables_fill_every_list_of_neighbours(spark, size):
     assert len(found) == len(range(0, size, 5)) * min(20, max(0, size - 1))
 
 
+def test_rows_keep_their_places_when_cores_come_and_go(spark, tmp_path):
+    setting = "spark.sql.files.minPartitionNum"
+    spark.range(5000).repartition(3).write.parquet(str(tmp_path / "rows"))
+    before = spark.conf.get(setting, None)
+    try:
+        spark.conf.unset(setting)
+        rows = spark.read.parquet(str(tmp_path / "rows"))
+        placed = rows.select("id", storage.row_place(rows).alias("row"))
+        assert int(spark.conf.get(setting)) == spark.sparkContext.defaultParallelism
+        assert sorted(placed.collect()) == sorted(placed.collect())
+        spark.conf.set(setting, "7")
+        storage.row_place(rows)
+        assert spark.conf.get(setting) == "7"
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def test_chain_marginals_match_all_labellings():
     odds, moves = np.array([0.5, -1.0, 2.0, 0.3]), np.array([[0.7, -0.2], [0.1, 0.4]])
     found, _ = line_quality.marginals(odds, np.array([0, 3, 4]), moves)
