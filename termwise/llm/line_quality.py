@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termwise.llm.samples import distinct_texts
 from termwise.llm.word_hashes import NOT_BLANK, byte_class, pieces, split_words, text_bytes
 
 _UPPER, _LOWER, _DIGIT = byte_class((0x41, 0x5A)), byte_class((0x61, 0x7A)), byte_class((0x30, 0x39))
@@ -133,11 +134,10 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.1
 def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", sample: int = 3000) -> LineModel:
     """A model of the documents in labelled whose label is 0 or 1.
 
-    Learns from ``sample`` of them at most, those with the lowest hashes.
-    Without any, every text scores one half.
+    Learns from ``sample`` distinct texts of each label at most, those with the
+    lowest hashes. Without any, every text scores one half.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
-    rows = rows.orderBy(F.xxhash64("text"), "text").limit(sample).toArrow()
+    rows = distinct_texts(labelled, text_column, label_column, {1: sample, 0: sample})
     return fit(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
 
 

@@ -186,6 +186,18 @@ def test_quality_tells_junk_from_prose(documents):
     assert min(score[i] for i in range(60)) > 0.7 > 0.3 > max(score[i] for i in range(60, 120))
 
 
+def test_quality_learns_from_more_than_one_copied_text(documents):
+    prose = [" ".join(words(12, s)) + "." for s in range(30)]
+    junk = [" ".join(f"{w}###" for w in words(9, s)) for s in range(30)]
+    rows = documents(*[(i, t, "s") for i, t in enumerate([*prose, *junk])]).withColumn("quality", (F.col("doc_id") < 30).cast("int"))
+    copied = rows.where("quality = 0").orderBy(F.xxhash64("text")).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
+    # The copies have a lower hash than any prose.
+    rows = rows.join(copied.select(F.xxhash64("text").alias("least")).distinct()).where("quality = 0 or xxhash64(text) > least").drop("least")
+    model = line_quality.fit_quality(rows.unionByName(copied), sample=40)
+    score = {r.doc_id: r.score for r in line_quality.score_quality(rows, model).select("doc.doc_id", "score").collect()}
+    assert len(score) > 45 and all((s > 0.5) == (i < 30) for i, s in score.items())
+
+
 def test_language_of_held_out_texts(documents):
     alphabets = {"aa": "abcde", "bb": "cdefg", "éé": "aéèüç"}
     texts = [(name, " ".join("".join(random.Random(s * 31 + k).choices(letters, k=6)) for k in range(20)))
