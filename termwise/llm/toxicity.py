@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termwise.llm.samples import distinct_texts
 from termwise.llm.word_hashes import LETTERS_AND_DIGITS, pieces, split_words
 
 WINDOW, STRIDE = 48, 32
@@ -204,12 +205,10 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 200, rate: float = 0.0
 def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = 1000) -> Parameters:
     """A network trained on the documents in labelled whose label is 0 or 1.
 
-    Learns from ``sample`` toxic ones and twice as many others at most, those
-    with the lowest hashes. Without any, scores mean nothing.
+    Learns from ``sample`` distinct toxic texts and twice as many others at
+    most, those with the lowest hashes. Without any, scores mean nothing.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    order = F.xxhash64("text"), "text"
-    chosen = rows.where("label = 1").orderBy(*order).limit(sample).union(rows.where("label = 0").orderBy(*order).limit(2 * sample)).toArrow()
+    chosen = distinct_texts(labelled, text_column, label_column, {1: sample, 0: 2 * sample})
     return fit(chosen.column("text").combine_chunks(), chosen.column("label").to_numpy())
 
 

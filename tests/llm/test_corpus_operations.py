@@ -220,3 +220,12 @@ def test_toxicity_finds_one_bad_word_anywhere(documents):
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(rows, network).select("doc.doc_id", "score").collect()}
     assert len(score) == rows.count() and all(0 <= s <= 1 for s in score.values())
     assert sum(score[i] < 0.3 for i in range(30)) >= 27 and sum(score[i] >= 0.3 for i in range(30, 60)) >= 27
+
+
+def test_toxicity_learns_from_more_than_one_copied_text(documents, monkeypatch):
+    rows = documents(*[(i, " ".join(words(9, i)), "s") for i in range(60)]).withColumn("toxic", (F.col("doc_id") < 30).cast("int"))
+    copies = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(1).withColumn("toxic", F.explode(F.array_repeat("toxic", 100)))
+              for label in (0, 1)]
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: list(zip(texts.to_pylist(), labels.tolist())))
+    learned = toxicity.fit_toxicity(rows.unionByName(copies[0]).unionByName(copies[1]), sample=10)
+    assert len(learned) == len(set(learned)) == 30 and sum(label for _, label in learned) == 10
