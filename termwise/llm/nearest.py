@@ -7,11 +7,16 @@ with it exactly.
 
 Nearness is the inner product. For hashing, vectors are scaled into the unit
 ball and lifted onto the sphere by one more component, where a larger inner
-product is a smaller angle.
+product is a smaller angle. Next to a much longer vector, all others would be
+lifted to nearly the same point, so each band of similar lengths is scaled by its
+own longest vector. A query's buckets don't depend on the scale and hold vectors
+of all bands. A band of few vectors is compared with every query: the nearest
+of so few can lie at wide angles, which buckets often miss.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -22,6 +27,10 @@ from pyspark.sql import functions as F
 from termwise.llm.storage import durable
 
 TABLES, PROBES = 16, 16
+# In a band, the longest vector is at most so many times as long as the shortest.
+BAND = 1.25
+# Bands of up to so many distinct vectors are compared with every query.
+FEW = 128
 # Vectors, and queries, of one bucket that a task compares at once.
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 2048
 
@@ -39,12 +48,16 @@ def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def nearest_axes(vectors: np.ndarray, longest: float, query: bool, tables: int, probes: int) -> np.ndarray:
-    """Buckets of every vector by [vector, table, probe], the nearest axis first."""
+def nearest_axes(vectors: np.ndarray, longest: np.ndarray | None, tables: int, probes: int) -> np.ndarray:
+    """Buckets of every vector by [vector, table, probe], the nearest axis first.
+
+    longest: for each vector, the greatest length in its band; None for queries.
+    """
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
-    if query:
+    if longest is None:
         lifted = np.concatenate([vectors / length, np.zeros_like(length)], axis=1)
     else:
+        longest = longest[:, None]
         lifted = np.concatenate([vectors / longest, np.sqrt(np.maximum(0, 1 - (length / longest) ** 2))], axis=1)
     size = 1 << (lifted.shape[1] - 1).bit_length()
     lifted = np.pad(lifted, ((0, 0), (0, size - lifted.shape[1])))
@@ -64,12 +77,14 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _buckets(longest: float, query: bool, tables: int, probes: int) -> Callable:
+def _buckets(query: bool, tables: int, probes: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                axes = nearest_axes(_matrix(part.column("vector")), longest, query, tables, probes)
+                longest = None if query else part.column("longest").to_numpy()
+                axes = nearest_axes(_matrix(part.column("vector")), longest, tables, probes)
+                part = part if query else part.select(["row", "id", "vector"])
                 size = axes.shape[1] * axes.shape[2]
                 table = np.arange(tables)[None, :, None] << 32
                 yield part.take(pa.array(np.repeat(np.arange(part.num_rows), size))).append_column("bucket", pa.array((table + axes).ravel()))
@@ -145,21 +160,31 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20, id_col
     rows = rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = rows.agg(F.count("*"), F.max(length)).first()
+    # The logarithm of a length that is rounded to 0 is null.
+    band = F.coalesce(F.floor((F.log(F.lit(longest or 1.0)) - F.log(length)) / math.log(BAND)), F.lit(-1)).cast("long")
+    rows = rows.withColumns({"band": band, "length": length})
+    bands = rows.groupBy("band").agg(F.max("length").alias("longest"), (F.countDistinct(F.xxhash64("vector")) <= FEW).alias("few"))
+    bands = durable(bands)
 
     # Of equal vectors, a query's nearest can only be those with the smallest ids.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id", "row"))
-    index = rows.select("row", "id", "vector").withColumn("place", place).where(F.col("place") <= most + 1).drop("place")
+    index = rows.select("row", "id", "vector", "band").withColumn("place", place).where(F.col("place") <= most + 1).drop("place")
+    index = index.join(F.broadcast(bands), "band").select("row", "id", "vector", "longest", "few")
     asked = rows.where("asks").select("row", "vector")
-    near = durable(_best_in_buckets(
-        asked.mapInArrow(_buckets(longest or 1.0, True, tables, probes), "row long, vector array<double>, bucket long"),
-        index.mapInArrow(_buckets(longest or 1.0, False, tables, 1), "row long, id long, vector array<double>, bucket long"), most))
+    everything = F.lit(-1).cast("long").alias("bucket")
+    asking = asked.mapInArrow(_buckets(True, tables, probes), "row long, vector array<double>, bucket long")
+    given = index.where("not few").mapInArrow(_buckets(False, tables, 1), "row long, id long, vector array<double>, bucket long")
+    index = index.drop("longest")
+    if not bands.where("few").isEmpty():
+        asking = asking.unionByName(asked.select("*", everything))
+        given = given.unionByName(index.where("few").select("row", "id", "vector", everything))
+    near = durable(_best_in_buckets(asking, given, most))
 
     # Queries that met too few vectors, as in small tables, are compared with all of them.
     full = near.where(F.col("rank") == min(most, count - 1)).select("query")
     short = asked.withColumnsRenamed({"row": "query", "vector": "asked"}).join(full, "query", "left_anti")
-    everything = F.lit(-1).cast("long").alias("bucket")
     rest = _best_in_buckets(short.select(F.col("query").alias("row"), F.col("asked").alias("vector"), everything),
-                            index.select("*", everything), most)
+                            index.select("row", "id", "vector", everything), most)
     best = near.join(full, "query", "left_semi").unionByName(rest)
     names = rows.where("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"))
     return best.join(names, "query").select("query_id", "rank", "id", "score")

@@ -135,6 +135,19 @@ def test_nearest_vectors_reach_the_true_ones(spark):
     assert hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("long", [3, 60])
+def test_a_few_very_long_vectors_hide_no_neighbours(spark, long):
+    vectors = np.random.default_rng(5).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-long:] *= 10
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.id) for r in nearest.nearest_vectors(df, F.col("vec_id") % 40 == 0).collect()}
+    score = vectors[::40] @ vectors.T
+    score[np.arange(50), np.arange(0, 2000, 40)] = -np.inf
+    best = {(40 * query, int(i)) for query, row in enumerate(score) for i in np.argsort(-row)[:20]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 12, 40])
 def test_small_tables_fill_every_list_of_neighbours(spark, size):
     vectors = np.random.default_rng(size).normal(size=(size, 64))
