@@ -106,11 +106,27 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after committing all documents as one batch.
+    """Documents and tokens by source, language and tokenizer, after the batches of a growing corpus.
 
-    The tokenizer's file is in the folder that the environment variable TOKENIZER_DIR names.
+    Some documents are first there in an earlier version, half as long and of
+    unknown language, some drafts are deleted, and some documents come late.
+    One batch is committed twice and counts once. In the end, the totals are
+    those of the documents table. The tokenizer's file is in the folder that
+    the environment variable TOKENIZER_DIR names.
     """
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs, part = _table(spark, folder, "documents"), F.coalesce(_fold("doc_id", 16), F.lit(3))
+    earlier = docs.withColumns({"text": F.expr("left(text, length(text) div 2)"), "lang": F.lit(None).cast("string")})
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return token_counts.count_tokens(rows, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    revised, late = part == 0, part == 2
+    old, drafts = counted(earlier.where(revised)), counted(earlier.where(part == 1))
+    revision = token_counts.signed_changes(added=counted(docs.where(revised)), removed=old)
     totals = token_counts.TokenTotals(spark, f"{shared_folder(spark)}/token-totals-{uuid.uuid4().hex}")
-    totals.commit("documents", token_counts.signed_changes(added=counted))
+    totals.commit("load", token_counts.signed_changes(added=counted(docs.where(~revised & ~late)).unionByName(old).unionByName(drafts)))
+    totals.commit("revise", revision)
+    totals.commit("delete", token_counts.signed_changes(removed=drafts))
+    totals.commit("revise", revision)
+    totals.commit("late", token_counts.signed_changes(added=counted(docs.where(late))))
     return totals.totals()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from termwise.llm import near_duplicates, token_counts, warc
+from termwise.llm import near_duplicates, queries, token_counts, warc
 
 
 def test_pages_survive_archives(spark, tmp_path):
@@ -47,6 +47,19 @@ def test_tokens_of_odd_texts(documents):
     assert found.where("tokens > 1").count() == 2
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
+def test_totals_after_all_batches_are_those_of_the_table(documents, spark, tmp_path, monkeypatch):
+    docs = documents(*[(i or None, None if i == 7 else f"word{i} and {i * i} more", f"s{i % 3}") for i in range(80)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    commit, done = token_counts.TokenTotals.commit, []
+    monkeypatch.setattr(token_counts.TokenTotals, "commit", lambda self, batch, changes: done.append((batch, commit(self, batch, changes))))
+    found = queries.token_totals(spark, str(tmp_path)).collect()
+    counts = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole = counts.groupBy(*token_counts.KEYS).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens")).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, whole))
+    assert [new for _, new in done].count(True) >= 4 and ("revise", False) in done
+
+
 def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     prose = [" ".join(f"w{(i * 37 + k * k * 11) % 997}" for k in range(80)) + "." for i in range(40)]
     junk = [" ".join(f"w{k}###" for k in range(i, i + 30)) for i in range(20)]
