@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm import decontamination, languages, line_quality, mixing, near_duplicates, nearest, repeated_passages, token_counts, toxicity, warc
+from termwise.llm import (
+    collocations, decontamination, languages, line_quality, mixing, near_duplicates, nearest, packing, ranked_search, repeated_passages, token_counts,
+    toxicity, warc,
+)
 from termwise.llm.storage import shared_folder
 
 
@@ -130,3 +133,24 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals.commit("revise", revision)
     totals.commit("late", token_counts.signed_changes(added=counted(docs.where(late))))
     return totals.totals()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 1,024.
+
+    The tokenizer's file is in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    packed = packing.pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    found = ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))

@@ -9,6 +9,7 @@ stated as a byte table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,8 +19,10 @@ import pyarrow as pa
 
 # Bytes of text that a task works on at once; a longer single text is one piece.
 PIECE_BYTES = 4 << 20
-# Bytes whose prefix sums are in memory at once; a longer single word is hashed whole.
+# Bytes whose prefix sums are in memory at once.
 HASHED_BYTES = 1 << 20
+# Longer words can be made to share a sum, so they are hashed one by one.
+SUMMED_BYTES = 128
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _BASE = 0x9E3779B97F4A7C15
@@ -88,9 +91,6 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_BLANK, lower: bool =
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data)
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    if lower:
-        values[0x41:0x5B] = values[0x61:0x7B]
     inside = in_word[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True
@@ -98,13 +98,26 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_BLANK, lower: bool =
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | fresh[:-1]))
     ends = np.flatnonzero(inside & (~after | fresh[1:])) + 1
+    return Words(byte_hashes(data, starts, ends, lower), starts, ends, np.searchsorted(starts, offsets), data)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of the bytes from each start up to, not including, its end; ranges are in order and don't overlap."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    if lower:
+        values[0x41:0x5B] = values[0x61:0x7B]
     hashes, at = np.empty(len(starts), np.uint64), 0
+    long = ends - starts > SUMMED_BYTES
+    last = np.where(long, starts, ends)
     while at < len(starts):
         base = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, base + HASHED_BYTES, side="right")))
-        hashes[at:to] = range_hashes(values[data[base:ends[to - 1]]], starts[at:to] - base, ends[at:to] - base)
+        to = max(at + 1, int(np.searchsorted(last, base + HASHED_BYTES, side="right")))
+        hashes[at:to] = range_hashes(values[data[base:last[to - 1]]], starts[at:to] - base, last[at:to] - base)
         at = to
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    for word in np.flatnonzero(long):
+        own = data[starts[word]:ends[word]].tobytes()
+        hashes[word] = int.from_bytes(hashlib.blake2b(own.lower() if lower else own, digest_size=8).digest(), "little")
+    return hashes
 
 
 def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
