@@ -34,36 +34,61 @@ from termwise.llm.word_hashes import byte_class, byte_hashes, pieces, text_bytes
 
 # Times that the lengths at hand are solved for, and refinements of each solution.
 SOLUTIONS, STEPS = 3, 200
+# Bytes of text that a task encodes at once, and parts of text whose ids it remembers.
+ENCODED_BYTES, PARTS_KEPT = 2 << 20, 2_000_000
 
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 _VISIBLE = byte_class((0x21, 0x7E))
 
 
-def encode(tokenizer, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, each text followed by the id end, and where each text begins (and the last ends).
+class PartEncoder:
+    """Encodes texts with a byte-level tokenizer, each distinct part once.
 
-    Byte-level tokenizers never put white space after another character into
-    one token. Texts are cut there, and each distinct part is encoded once.
+    Such tokenizers never put white space after another character into one
+    token, so texts are cut there. Parts are remembered from one call to the
+    next, up to some PARTS_KEPT.
     """
-    data, offsets = text_bytes(texts)
-    # Before white space that follows a visible ASCII character or a letter from À to ÿ (lead byte C3).
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
-    cut[2:-1] |= _SPACE[data[2:]] & (data[:-2] == 0xC3)
-    cut[offsets] = True
-    edges = np.flatnonzero(cut)
-    starts, ends = edges[:-1], edges[1:]
-    _, at, part = np.unique(byte_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    found = [x.ids for x in tokenizer.encode_batch_fast([whole[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())],
-                                                        add_special_tokens=False)]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    known = np.fromiter(chain.from_iterable(found), np.uint32, size.sum())
-    first, count = (np.cumsum(size) - size)[part], size[part]
-    begin = np.concatenate(([0], np.cumsum(count)))
-    ids = known[np.repeat(first - begin[:-1], count) + np.arange(begin[-1])]
-    bounds = begin[np.searchsorted(starts, offsets)]
-    return np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        # Names of known parts in order, where each one's ids begin, and how many it has.
+        self.names, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, names: np.ndarray, parts: list[str]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        names = np.append(self.names, names)
+        order = np.argsort(names)
+        self.names = names[order]
+        self.first = np.append(self.first, len(self.ids) + np.cumsum(size) - size)[order]
+        self.size = np.append(self.size, size)[order]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, each text followed by the id end, and where each text begins (and the last ends)."""
+        data, offsets = text_bytes(texts)
+        # Before white space that follows a visible ASCII character or a letter from À to ÿ (lead byte C3).
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
+        cut[2:-1] |= _SPACE[data[2:]] & (data[:-2] == 0xC3)
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        starts, ends = edges[:-1], edges[1:]
+        names, at, part = np.unique(byte_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.names) > PARTS_KEPT:
+            self._forget()
+        new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
+        self._learn(names[new], [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+        known = np.searchsorted(self.names, names)
+        first, count = self.first[known][part], self.size[known][part]
+        begin = np.concatenate(([0], np.cumsum(count)))
+        ids = self.ids[np.repeat(first - begin[:-1], count) + np.arange(begin[-1])]
+        bounds = begin[np.searchsorted(starts, offsets)]
+        return np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
 
 
 def _tokenized(shared, window: int, end: int) -> Callable:
@@ -75,9 +100,9 @@ def _tokenized(shared, window: int, end: int) -> Callable:
 
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
-        kind = id_type(tokenizer.get_vocab_size())
-        for batch in pieces(batches, "text"):
-            ids, bounds = encode(tokenizer, batch.column("text"), end)
+        encoder, kind = PartEncoder(tokenizer), id_type(tokenizer.get_vocab_size())
+        for batch in pieces(batches, "text", ENCODED_BYTES):
+            ids, bounds = encoder.encode(batch.column("text"), end)
             total = np.diff(bounds)
             count = -(-total // window)
             doc = np.repeat(np.arange(len(total)), count)
