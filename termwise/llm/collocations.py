@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +36,24 @@ _BREAKS = byte_class((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x
 _IN_WORD = ~(_BREAKS | byte_class((0x09, 0x09), (0x20, 0x20)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+# words and counts hold 8 and 4 bytes a word; spelled, one word a line, is only there for single words.
+_STRIPE = ["prefix", "part", "words", "counts", "spelled"]
+
 
 def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Names of the phrases that a word after a prefix makes."""
     return mix(prefix * _STEP + word)
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Values from each bound to the next as bytes."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+
+
 def _stripes(size: int, shared) -> Callable:
     """Stripes of all prefixes of size - 1 words. The prefix of a single word is its language."""
 
@@ -71,17 +84,14 @@ def _stripes(size: int, shared) -> Callable:
             order = np.lexsort((part, prefix))
             prefix, part = prefix[order], part[order]
             edges = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))[:len(prefix)])
-            offsets = pa.array(np.append(edges, len(prefix)), pa.int32())
-            spelled = pa.nulls(len(edges), pa.list_(pa.string()))
+            bounds = np.append(edges, len(prefix))
+            spelled = pa.nulls(len(edges), pa.string())
             if size == 1:
-                text = words.data.tobytes().lower()
-                own = at[order]
-                letters = pa.array([text[a:b].decode() for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())], pa.string())
-                spelled = pa.ListArray.from_arrays(offsets, letters)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prefix[edges].view(np.int64)), pa.array(part[edges]),
-                 pa.ListArray.from_arrays(offsets, pa.array(word[order].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(n[order])), spelled],
-                ["prefix", "part", "words", "counts", "spelled"])
+                text, own = words.data.tobytes().lower(), at[order]
+                letters = [text[a:b] for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())]
+                spelled = pa.array([b"\n".join(letters[a:b]).decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(prefix[edges].view(np.int64)), pa.array(part[edges]), _packed(word[order], bounds),
+                                              _packed(n[order].astype(np.uint32), bounds), spelled], _STRIPE)
 
     return run
 
@@ -92,15 +102,14 @@ def _merged(least: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["prefix", "part"]):
             stripes = table.combine_chunks()
-            words, counts, spelled = (stripes.column(c).combine_chunks() for c in ("words", "counts", "spelled"))
-            size = words.value_lengths().to_numpy()
+            word, counts = _unpacked(stripes.column("words"), np.uint64), _unpacked(stripes.column("counts"), np.uint32)
+            size = pc.binary_length(stripes.column("words")).to_numpy() // 8
             prefix = np.repeat(stripes.column("prefix").to_numpy().view(np.uint64), size)
-            word = words.flatten().to_numpy().view(np.uint64)
             name, first, place = np.unique(_extended(prefix, word), return_index=True, return_inverse=True)
-            total = np.bincount(place, counts.flatten().to_numpy(), len(name)).astype(np.int64)
+            total = np.bincount(place, counts, len(name)).astype(np.int64)
             often = np.flatnonzero(total >= least)
-            letters = spelled.flatten()
-            text = letters.take(pa.array(first[often])) if len(letters) else pa.nulls(len(often), pa.string())
+            letters = [x for text in stripes.column("spelled").drop_null().to_pylist() for x in text.split("\n")]
+            text = pa.array([letters[at] for at in first[often].tolist()] if letters else [None] * len(often), pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name[often].view(np.int64)), pa.array(prefix[first[often]].view(np.int64)), pa.array(word[first[often]].view(np.int64)),
                  pa.array(total[often]), text], ["name", "prefix", "word", "n", "spelled"])
@@ -123,7 +132,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_co
     for size in range(1, longest + 1):
         shared = spark.sparkContext.broadcast((packed, heavy))
         stripes = texts.select(language, "text").mapInArrow(
-            _stripes(size, shared), "prefix long, part long, words array<long>, counts array<long>, spelled array<string>")
+            _stripes(size, shared), "prefix long, part long, words binary, counts binary, spelled string")
         merged = (stripes.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
                   .mapInArrow(_merged(least), "name long, prefix long, word long, n long, spelled string"))
         if size == 1:
