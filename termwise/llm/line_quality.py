@@ -131,13 +131,14 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.1
     return LineModel(value[:-4], value[-4:].reshape(2, 2))
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", sample: int = 3000) -> LineModel:
-    """A model of the documents in labelled whose label is 0 or 1.
+def fit_quality(docs: DataFrame, labels: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
+                sample: int = 3000) -> LineModel:
+    """A model of the documents whose label in labels (or in docs, if there are no labels) is 0 or 1.
 
     Learns from ``sample`` distinct texts of each label at most, those with the
     lowest hashes. Without any, every text scores one half.
     """
-    rows = distinct_texts(labelled, text_column, label_column, {1: sample, 0: sample})
+    rows = distinct_texts(docs, labels, id_column, text_column, label_column, {1: sample, 0: sample})
     return fit(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
 
 

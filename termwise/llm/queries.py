@@ -24,10 +24,9 @@ def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
-def labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with their label, without those held out."""
-    labels = _table(spark, folder, "labels").select("doc_id", label).where(_fold("doc_id", 4) != 2)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labels_to_learn(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels without those held out."""
+    return _table(spark, folder, "labels").where(_fold("doc_id", 4) != 2)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +48,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document by its lines, learned from three quarters of the labels."""
-    model = line_quality.fit_quality(labelled(spark, folder, "quality"))
-    scored = line_quality.score_quality(_table(spark, folder, "documents"), model, keep=["doc_id"])
+    docs = _table(spark, folder, "documents")
+    model = line_quality.fit_quality(docs, labels_to_learn(spark, folder))
+    scored = line_quality.score_quality(docs, model, keep=["doc_id"])
     return scored.select("doc.doc_id", F.coalesce(_fold("doc.doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -80,8 +80,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document's worst passage, learned from three quarters of the labels."""
-    network = toxicity.fit_toxicity(labelled(spark, folder, "toxic"))
-    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), network, keep=["doc_id"])
+    docs = _table(spark, folder, "documents")
+    network = toxicity.fit_toxicity(docs, labels_to_learn(spark, folder))
+    scored = toxicity.score_toxicity(docs, network, keep=["doc_id"])
     return scored.select("doc.doc_id", F.coalesce(_fold("doc.doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from termwise.llm.storage import durable
 
 
-def distinct_texts(labelled: DataFrame, text_column: str, label_column: str, most: dict[int, int]) -> pa.Table:
+def distinct_texts(docs: DataFrame, labels: DataFrame | None, id_column: str, text_column: str, label_column: str, most: dict[int, int]) -> pa.Table:
     """Columns text and label: of every label in most, so many distinct texts at most, those with the lowest hashes.
 
-    Copies of a text count once, so a text with many copies can't crowd out
-    the others. A text with several labels is there once for each of them.
+    labels: columns id_column and label_column; without it, docs has the
+    labels. Copies of a text count once, so a text with many copies can't crowd
+    out the others. A text with several labels is there once for each of them.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"), F.xxhash64(text_column).alias("hash"))
-    rows = rows.where(F.col("label").isin(*most))
-    # Only hashes are compared across the whole table; texts move once it is known which ones are wanted.
-    hashes = durable(rows.select("label", "hash").distinct())
-    last = {label: hashes.where(F.col("label") == label).orderBy("hash").limit(n).agg(F.max("hash")).first()[0] for label, n in most.items()}
-    wanted = [(F.col("label") == label) & (F.col("hash") <= hash) for label, hash in last.items() if hash is not None]
-    chosen = rows.where(reduce(lambda one, other: one | other, wanted, F.lit(False))).distinct().toArrow()
-    return chosen.sort_by([("label", "descending"), ("hash", "ascending"), ("text", "ascending")]).select(["text", "label"])
+    label, key = F.col(label_column).cast("int").alias("label"), F.col(id_column).alias("id")
+    texts = docs.select(key, F.xxhash64(text_column).alias("hash"), F.col(text_column).alias("text"))
+    # Only ids and hashes are matched across the tables; texts are read once it is known which ones are wanted.
+    if labels is None:
+        marked = docs.select(key, F.xxhash64(text_column).alias("hash"), label)
+    else:
+        marked = texts.select("id", "hash").join(labels.select(key, label), "id")
+    marked = durable(marked.where(F.col("label").isin(*most)).groupBy("label", "hash").agg(F.min("id").alias("id")))
+    lowest = [marked.where(F.col("label") == value).orderBy("hash").limit(count) for value, count in most.items()]
+    wanted = F.broadcast(reduce(DataFrame.unionByName, lowest).select("label", F.col("hash").alias("own"), F.col("id").alias("owner")))
+    chosen = texts.join(wanted, (F.col("hash") == F.col("own")) & F.col("id").eqNullSafe(F.col("owner"))).select("label", "hash", "text")
+    return chosen.distinct().toArrow().sort_by([("label", "descending"), ("hash", "ascending"), ("text", "ascending")]).select(["text", "label"])

@@ -202,13 +202,14 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 200, rate: float = 0.0
     return p
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = 1000) -> Parameters:
-    """A network trained on the documents in labelled whose label is 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+                 sample: int = 1000) -> Parameters:
+    """A network trained on the documents whose label in labels (or in docs, if there are no labels) is 0 or 1.
 
     Learns from ``sample`` distinct toxic texts and twice as many others at
     most, those with the lowest hashes. Without any, scores mean nothing.
     """
-    chosen = distinct_texts(labelled, text_column, label_column, {1: sample, 0: 2 * sample})
+    chosen = distinct_texts(docs, labels, id_column, text_column, label_column, {1: sample, 0: 2 * sample})
     return fit(chosen.column("text").combine_chunks(), chosen.column("label").to_numpy())
 
 
