@@ -31,7 +31,7 @@ def _rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that look like labelled bad ones; without labels, none."""
-    model = line_quality.fit_quality(queries.labelled(spark, folder, "quality"))
+    model = line_quality.fit_quality(spark.read.parquet(f"{folder}/documents.parquet"), queries.labels_to_learn(spark, folder))
     return line_quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 
