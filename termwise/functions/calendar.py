@@ -43,6 +43,12 @@ def term_from_label(label: Column, strip_all_whitespace: bool = False) -> Column
     return out.when(norm.isin(*TERMS), norm)
 
 
+def term_start(year: Column, term: Column) -> Column:
+    """First day of a term of a year."""
+    first_month = F.when(term == "Spring", F.lit(1)).when(term == "Summer", F.lit(5)).when(term == "Fall", F.lit(7))
+    return F.make_date(year, first_month, F.lit(1))
+
+
 def term_end(year: Column, term: Column) -> Column:
     """Last day of a term of a year."""
     last_month = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.calendar import semester_of_term, term_from_label, term_of_date
 from termwise.functions.parse import decimal_number, in_range, strict_date, tolerant_date, whole_number
+from termwise.functions.rounding import fixed_point
 from termwise.functions.text import capitalized, normalized_key, spaces_trimmed, whitelisted
 from termwise.schemas import CLEAN_COLUMNS
 
@@ -46,14 +47,15 @@ def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _student_id(df: DataFrame) -> Column:
+def student_number(df: DataFrame) -> Column:
+    """StudentID of a raw table as a whole number, also where it is written like ``7.0``; null if it is none."""
     return whole_number(F.col("StudentID"), _typed(df, "StudentID"), "bigint")
 
 
 def clean_students(raw: DataFrame) -> DataFrame:
     """One clean row per student id, invalid GPAs replaced by the mean valid GPA."""
     keyed = raw.select(
-        _student_id(raw).alias("student_id"),
+        student_number(raw).alias("student_id"),
         "FirstName", "LastName", "Gender", "DateOfBirth", "Major", "GPA",
     ).filter(F.col("student_id").isNotNull())
     survivors = one_row_per_key(keyed, ["student_id"])
@@ -67,7 +69,7 @@ def clean_students(raw: DataFrame) -> DataFrame:
         in_range(decimal_number(F.col("GPA"), _typed(raw, "GPA")), 0.0, 4.0).alias("gpa"),
     )
     # The mean valid GPA is a scalar subquery: computed once, then used as a value.
-    mean_gpa = shaped.agg(F.avg(F.col("gpa").cast("decimal(20,8)")).cast("double")).scalar()
+    mean_gpa = shaped.agg(F.try_divide(F.sum(fixed_point(F.col("gpa"))).cast("double"), F.count("gpa"))).scalar()
     return shaped.select(
         *[c for c in CLEAN_COLUMNS["students"] if c != "gpa"],
         F.coalesce(F.col("gpa"), mean_gpa, F.lit(FALLBACK_GPA)).alias("gpa"),
@@ -97,7 +99,7 @@ def clean_enrollments(raw: DataFrame) -> DataFrame:
     source = spaces_trimmed(F.col("Source"))
     shaped = raw.select(
         whole_number(F.col("EnrollmentID"), _typed(raw, "EnrollmentID"), "bigint").alias("enrollment_id"),
-        _student_id(raw).alias("student_id"),
+        student_number(raw).alias("student_id"),
         normalized_key(F.col("CourseID")).alias("course_id"),
         term.alias("term_name"),
         semester_of_term(term).alias("semester"),
@@ -118,7 +120,7 @@ def clean_enrollments(raw: DataFrame) -> DataFrame:
 
 
 def _event_keys(raw: DataFrame) -> list[Column]:
-    return [_student_id(raw).alias("student_id"), normalized_key(F.col("CourseID")).alias("course_id")]
+    return [student_number(raw).alias("student_id"), normalized_key(F.col("CourseID")).alias("course_id")]
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -259,7 +261,7 @@ def prepare_seed_enrollments(raw: DataFrame, raw_students: DataFrame, raw_course
     grade = F.upper(F.trim(F.col("Grade").cast("string"), F.lit(" \t\n\r")))
     shaped = ordered.select(
         whole_number(F.col("EnrollmentID"), _typed(raw, "EnrollmentID"), "bigint").alias("EnrollmentID"),
-        _student_id(raw).alias("StudentID"),
+        student_number(raw).alias("StudentID"),
         F.trim(F.col("CourseID").cast("string"), F.lit(" \t\n\r")).alias("CourseID"),
         term.alias("Semester"),
         whole_number(F.col("Year"), _typed(raw, "Year"), "int").alias("Year"),
@@ -271,7 +273,7 @@ def prepare_seed_enrollments(raw: DataFrame, raw_students: DataFrame, raw_course
     complete = shaped.dropna(subset=["EnrollmentID", "StudentID", "CourseID", "Semester", "Year"]).filter(
         F.col("Year").isin(*years)
     )
-    known_students = raw_students.select(_student_id(raw_students).alias("StudentID")).dropna()
+    known_students = raw_students.select(student_number(raw_students).alias("StudentID")).dropna()
     known_courses = raw_courses.select(F.col("CourseID").cast("string").alias("CourseID")).dropna()
     known = complete.join(known_students, "StudentID", "left_semi").join(known_courses, "CourseID", "left_semi")
     first_by_id = _first_in_order(known, ["EnrollmentID"])

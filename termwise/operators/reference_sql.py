@@ -91,7 +91,7 @@ s_shaped AS (
   FROM s_dedup),
 clean_students AS (
   SELECT student_id, first_name, last_name, gender, date_of_birth, major,
-    coalesce(gpa, (SELECT CAST(avg(CAST(gpa AS DECIMAL(20, 8))) AS DOUBLE) FROM s_shaped), 2.75) AS gpa
+    coalesce(gpa, (SELECT CAST(sum(CAST(gpa AS DECIMAL(18, 15))) AS DOUBLE) / count(gpa) FROM s_shaped), 2.75) AS gpa
   FROM s_shaped),
 c_dedup AS (
   SELECT * FROM (
@@ -459,3 +459,27 @@ RAW_QUALITY_REPORT_SQL = " UNION ALL ".join([
     _quality("attendance", "AttendanceStatus", f"CASE WHEN lower({_trim('AttendanceStatus')}) IN ('present', 'absent') THEN 1 END"),
     _quality("attendance", "Date", _tolerant_date("Date")),
 ])
+
+RECOVERED_TERM_EVENTS_SQL = _with("""
+, events AS (
+  SELECT row_number() OVER () AS n, * FROM (
+    SELECT 'grades' AS source_table, student_id, course_id, event_date, assignment_type, score, NULL AS attendance_status, year, term_name FROM clean_grades
+    UNION ALL SELECT 'attendance', student_id, course_id, event_date, NULL, NULL, attendance_status, year, term_name FROM clean_attendance)),
+lost AS (SELECT * FROM events ANTI JOIN valid_enrollments USING (student_id, course_id, year, term_name)),
+terms AS (
+  SELECT student_id, course_id, year AS y, term_name AS t,
+    make_date(year, CASE term_name WHEN 'Spring' THEN 1 WHEN 'Summer' THEN 5 ELSE 7 END, 1) AS first_day,
+    last_day(make_date(year, CASE term_name WHEN 'Spring' THEN 4 WHEN 'Summer' THEN 6 ELSE 12 END, 1)) AS last_day FROM valid_enrollments),
+near AS (
+  SELECT n, y, t, greatest(first_day - event_date, event_date - last_day) AS days FROM lost JOIN terms USING (student_id, course_id)
+  WHERE greatest(first_day - event_date, event_date - last_day) <= 61
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY days, first_day) = 1)
+SELECT source_table, student_id, course_id, event_date, assignment_type, score, attendance_status,
+  y AS enrolled_year, t AS enrolled_term, CAST(days AS INTEGER) AS days_apart
+FROM lost LEFT JOIN near USING (n)""")
+PERFORMANCE_BY_EVERY_GROUP_SQL = _with(f"""
+SELECT concat_ws(', ', CASE WHEN grouping(department) = 0 THEN 'department' END, CASE WHEN grouping(gender) = 0 THEN 'gender' END,
+    CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(semester) = 0 THEN 'semester' END) AS grouped_by,
+  department, gender, year, semester, {_avg2('average_score')} AS average_mark, {_avg2('attendance_percentage')} AS average_attendance,
+  count(DISTINCT student_id) AS student_count, count(*) AS record_count
+FROM master WHERE average_score IS NOT NULL GROUP BY CUBE (department, gender, year, semester)""")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
-from termwise.functions.rounding import half_up_avg, percentage_of_count
+from termwise.functions.rounding import half_up_avg, hundredths, mean_of_hundredths, percentage_of_count
 from termwise.schemas import STUDENT_REPORT_COLUMNS
 
 SUBJECT_KEY = ["course_id", "course_name", "department"]
@@ -157,6 +157,28 @@ def department_performance(master: DataFrame) -> DataFrame:
     ).orderBy(F.desc("department_average_score"), F.asc_nulls_last("department"))
 
 
+def performance_by_every_group(master: DataFrame) -> DataFrame:
+    """Mean score and attendance over graded rows by department, gender, year and
+    semester, with every subtotal and the grand total.
+
+    grouped_by names the columns that a row is grouped by; the others are null.
+    Rows are added up per student first, so only those sums are repeated for
+    the 16 groupings.
+    """
+    columns = ["department", "gender", "year", "semester"]
+    score, presence = hundredths(F.col("average_score")), hundredths(F.col("attendance_percentage"))
+    by_student = graded(master).groupBy(*columns, "student_id").agg(
+        F.sum(score).alias("scores"), F.count(F.lit(1)).alias("rows"), F.sum(presence).alias("presence"), F.count(presence).alias("attended"))
+    grouped_by = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    return by_student.cube(*columns).agg(
+        grouped_by.alias("grouped_by"),
+        mean_of_hundredths(F.sum("scores"), F.sum("rows")).alias("average_mark"),
+        mean_of_hundredths(F.sum("presence"), F.sum("attended")).alias("average_attendance"),
+        F.countDistinct("student_id").alias("student_count"),
+        F.sum("rows").alias("record_count"),
+    ).select("grouped_by", *columns, "average_mark", "average_attendance", "student_count", "record_count")
+
+
 def cohort_sizes(summary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Metric and value of the three cohorts, counted in one pass over the student summary."""
     low_score = F.col("overall_average_score") < F.lit(thresholds.low)

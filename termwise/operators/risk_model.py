@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
+from termwise.functions.rounding import half_up_avg
 
 # Stands for a mean that a student has no graded or attended course for.
 UNKNOWN_MEAN = 70.0
@@ -26,7 +27,7 @@ def _student_semesters(master: DataFrame, thresholds: Thresholds) -> DataFrame:
     score, presence = F.col("average_score"), F.col("attendance_percentage")
     outcomes = master.groupBy("student_id", "year", "semester").agg(
         F.any_value("gpa").alias("gpa"), F.count(F.lit(1)).cast("double").alias("course_load"),
-        F.round(F.avg(score), 2).alias("score"), F.round(F.avg(presence), 2).alias("attendance"),
+        half_up_avg(score).alias("score"), half_up_avg(presence).alias("attendance"),
         F.count_if(score < F.lit(thresholds.fail)).alias("failures"))
     at_risk = F.coalesce(F.col("score") < F.lit(thresholds.low), F.lit(False)) | F.coalesce(
         F.col("attendance") < F.lit(thresholds.attendance), F.lit(False)) | (F.col("failures") >= F.lit(thresholds.multiple_failures))

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import DEFAULT_THRESHOLDS
-from termwise.operators import advising, cleaning, fits, model, profiling, reports, risk_model, timeliness
+from termwise.operators import advising, cleaning, fits, likely_matches, model, profiling, recovery, reports, risk_model, timeliness
 from termwise.plans.model import CleanModel, build_model
 from termwise.sources.raw import read_raw_tables, with_stored_order
 
@@ -341,6 +341,19 @@ def course_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.course_load_outcomes(load_model(spark, data_dir).master)
 
 
+def performance_by_every_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.performance_by_every_group(load_model(spark, data_dir).master)
+
+
+def recovered_term_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = load_model(spark, data_dir)
+    return recovery.recovered_term_events(m.grades, m.attendance, m.enrollments)
+
+
+def likely_same_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return likely_matches.likely_same_students(load_model(spark, data_dir).students)
+
+
 # Reports for advisers ------------------------------------------------------
 
 def consecutive_absences(spark: SparkSession, data_dir: str) -> DataFrame:

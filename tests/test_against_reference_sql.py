@@ -54,6 +54,8 @@ CASES = {
     "term_early_warnings": R.TERM_EARLY_WARNINGS_SQL,
     "letter_grade_changes": R.LETTER_GRADE_CHANGES_SQL,
     "raw_quality_report": R.RAW_QUALITY_REPORT_SQL,
+    "recovered_term_events": R.RECOVERED_TERM_EVENTS_SQL,
+    "performance_by_every_group": R.PERFORMANCE_BY_EVERY_GROUP_SQL,
 }
 ORDERED = {"high_performers", "low_performers", "at_risk_students", "top_students", "bottom_students",
            "average_marks_by_semester", "analytics_overview", "semester_trend", "classification_counts",
