@@ -188,6 +188,16 @@ def clean_attendance(raw: DataFrame) -> DataFrame:
     return _valid_attendance(parse_attendance_values(distinct_raw))
 
 
+def clean_parsed_grades(parsed: DataFrame) -> DataFrame:
+    """``clean_grades`` of a raw table from its ``grade_rows``, for callers that keep those."""
+    return _valid_grades(parsed.select(*GRADE_REPEAT_KEY, "assignment_type", "score", "event_date").distinct())
+
+
+def clean_parsed_attendance(parsed: DataFrame) -> DataFrame:
+    """``clean_attendance`` of a raw table from its ``attendance_rows``, for callers that keep those."""
+    return _valid_attendance(parsed.select(*ATTENDANCE_REPEAT_KEY, "attendance_status", "event_date").distinct())
+
+
 def valid_grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Assessments that pass cleaning, before raw repeats are removed (every raw row counts)."""
     parsed = grade_rows(raw, *extra)
@@ -210,16 +220,16 @@ def _rejected(parsed: DataFrame, repeat_key: list[str], checks: list[tuple[str,
     The kept copy of a repeat group is its smallest record id. Only groups that
     do repeat, a small part of the table, are joined back on the repeat key.
     """
-    kept = parsed.groupBy(*repeat_key).agg(F.min("_rid").alias("_kept_id"), F.count(F.lit(1)).alias("_copies")).filter(
+    kept = parsed.groupBy(*repeat_key).agg(F.min("record_id").alias("_kept_id"), F.count(F.lit(1)).alias("_copies")).filter(
         F.col("_copies") > 1)
     p, k = parsed.alias("p"), kept.alias("k")
     joined = p.join(k, [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in repeat_key], "left").select(
         "p.*", "k._kept_id"
     )
-    reason = F.when(F.col("_rid") != F.col("_kept_id"), F.lit("repeat"))
+    reason = F.when(F.col("record_id") != F.col("_kept_id"), F.lit("repeat"))
     for name, cond in checks:
         reason = reason.when(cond, F.lit(name))
-    return joined.select(F.col("_rid").cast("bigint").alias("record_id"), reason.alias("reason")).filter(
+    return joined.select(F.col("record_id").cast("bigint").alias("record_id"), reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
@@ -228,14 +238,20 @@ def quarantine_rejected_rows(raw_grades: DataFrame, raw_attendance: DataFrame) -
     """Every raw event row that cleaning removes, with the first reason it fails:
     'repeat', then 'bad_score' (grades) or 'bad_status' (attendance), then 'bad_date'.
     Kept plus rejected rows equal the raw row count of each table."""
+    return rejected_rows(grade_rows(raw_grades, F.col("GradeID").alias("record_id")),
+                         attendance_rows(raw_attendance, F.col("AttendanceID").alias("record_id")))
+
+
+def rejected_rows(parsed_grades: DataFrame, parsed_attendance: DataFrame) -> DataFrame:
+    """``quarantine_rejected_rows`` of raw tables from their parsed rows, which also have a record_id."""
     bad_key = ("bad_key", F.col("student_id").isNull() | F.col("course_id").isNull())
     grades = _rejected(
-        grade_rows(raw_grades, F.col("GradeID").alias("_rid")),
+        parsed_grades,
         GRADE_REPEAT_KEY,
         [bad_key, ("bad_score", F.col("score").isNull()), ("bad_date", F.col("event_date").isNull())],
     )
     attendance = _rejected(
-        attendance_rows(raw_attendance, F.col("AttendanceID").alias("_rid")),
+        parsed_attendance,
         ATTENDANCE_REPEAT_KEY,
         [bad_key, ("bad_status", F.col("attendance_status").isNull()), ("bad_date", F.col("event_date").isNull())],
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
@@ -65,6 +65,13 @@ def average_marks_by_semester(master: DataFrame) -> DataFrame:
     ).orderBy("year", "semester")
 
 
+def _overall(thresholds: Thresholds) -> list[Column]:
+    """A student's measures over all of their master rows."""
+    return [half_up_avg(F.col("average_score")).alias("overall_average_score"),
+            half_up_avg(F.col("attendance_percentage")).alias("overall_attendance_percentage"),
+            F.count_if(F.col("average_score") < F.lit(thresholds.fail)).alias("failed_courses")]
+
+
 def student_summary(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per student over all master rows: overall score and attendance, distinct
     courses and failed enrollments (a course failed twice counts twice)."""
@@ -73,10 +80,8 @@ def student_summary(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         F.any_value("last_name").alias("last_name"),
         F.any_value("gender").alias("gender"),
         F.any_value("major").alias("major"),
-        half_up_avg(F.col("average_score")).alias("overall_average_score"),
-        half_up_avg(F.col("attendance_percentage")).alias("overall_attendance_percentage"),
         F.countDistinct("course_id").alias("course_count"),
-        F.count_if(F.col("average_score") < F.lit(thresholds.fail)).alias("failed_courses"),
+        *_overall(thresholds),
     ).select(
         "student_id",
         F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
@@ -179,41 +184,58 @@ def performance_by_every_group(master: DataFrame) -> DataFrame:
     ).select("grouped_by", *columns, "average_mark", "average_attendance", "student_count", "record_count")
 
 
-def cohort_sizes(summary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Metric and value of the three cohorts, counted in one pass over the student summary."""
+def _counted(df: DataFrame, counts: dict[str, Column], name_column: str, value_column: str) -> DataFrame:
+    """One row per count (an aggregate), all computed in one pass over df."""
+    entries = [F.struct(F.lit(name).alias(name_column), F.col(name).alias(value_column)) for name in counts]
+    return df.agg(*[count.alias(name) for name, count in counts.items()]).select(F.inline(F.array(*entries)))
+
+
+def _in_order(counted: list[DataFrame], names: list[str], name_column: str) -> DataFrame:
+    place = F.array_position(F.array(*map(F.lit, names)), F.col(name_column))
+    return reduce(DataFrame.unionByName, counted).orderBy(place)
+
+
+def _cohorts(thresholds: Thresholds) -> dict[str, Column]:
+    """Number of students in each cohort, over the student summary."""
     low_score = F.col("overall_average_score") < F.lit(thresholds.low)
-    cohorts = {
-        "high_performing_students": F.col("overall_average_score") >= F.lit(thresholds.high),
-        "low_performing_students": low_score,
-        "at_risk_students": low_score | (F.col("overall_attendance_percentage") < F.lit(thresholds.attendance))
-        | (F.col("failed_courses") >= F.lit(thresholds.multiple_failures)),
+    return {
+        "high_performing_students": F.count_if(F.col("overall_average_score") >= F.lit(thresholds.high)),
+        "low_performing_students": F.count_if(low_score),
+        "at_risk_students": F.count_if(low_score | (F.col("overall_attendance_percentage") < F.lit(thresholds.attendance))
+                                       | (F.col("failed_courses") >= F.lit(thresholds.multiple_failures))),
     }
-    sizes = summary.agg(*[F.count_if(belongs).alias(name) for name, belongs in cohorts.items()])
-    return sizes.select(F.posexplode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in cohorts]))
-                        ).select("pos", "col.*")
 
 
-def _numbered_counts(tables: dict[str, DataFrame], name_column: str, count_column: str) -> DataFrame:
-    counts = [df.agg(F.count(F.lit(1)).alias(count_column)).select(F.lit(pos).alias("pos"), F.lit(name).alias(name_column), count_column)
-              for pos, (name, df) in enumerate(tables.items())]
-    return reduce(DataFrame.unionByName, counts)
+def cohort_sizes(summary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Metric and value of the three cohorts, counted in one pass over the student summary."""
+    return _counted(summary, _cohorts(thresholds), "metric", "value")
 
 
-def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
-    """Rows of each table, in the order of the tables."""
-    return _numbered_counts(tables, name_column, "row_count").orderBy("pos").select(name_column, "row_count")
+def row_counts(tables: dict[str, DataFrame], name_column: str, measured: tuple[DataFrame, dict[str, Column]] | None = None,
+               order: list[str] | None = None) -> DataFrame:
+    """Rows of each table, in the order of the tables or the one given.
 
+    measured: a table, and further counts that are aggregates over it.
+    """
+    counted = [_counted(df, {name: F.count(F.lit(1))}, name_column, "row_count") for name, df in tables.items()]
+    if measured is not None:
+        counted.append(_counted(*measured, name_column, "row_count"))
+    return _in_order(counted, order or list(tables), name_column)
 
-def analytics_overview(students: DataFrame, courses: DataFrame, enrollments: DataFrame,
-                       grade_sum: DataFrame, attendance_sum: DataFrame, summary: DataFrame,
-                       thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Eight headline counts: table sizes and the three (overlapping) cohort sizes."""
-    tables = {
-        "total_students": students, "total_courses": courses, "total_enrollments": enrollments,
-        "total_grade_summary_records": grade_sum, "total_attendance_summary_records": attendance_sum,
-    }
-    cohorts = cohort_sizes(summary, thresholds).withColumn("pos", F.col("pos") + len(tables))
-    return _numbered_counts(tables, "metric", "value").unionByName(cohorts).orderBy("pos").select("metric", "value")
+
+def analytics_overview(students: DataFrame, courses: DataFrame, master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Eight headline counts: table sizes and the three (overlapping) cohort sizes.
+
+    The master has one row per valid enrollment, with a count wherever a
+    summary has a row, so one pass over it gives all but the first two.
+    """
+    sizes = {"total_enrollments": F.count(F.lit(1)), "total_grade_summary_records": F.count("assessment_count"),
+             "total_attendance_summary_records": F.count("class_count")}
+    by_student = master.groupBy("student_id").agg(*_overall(thresholds), *[size.alias(name) for name, size in sizes.items()])
+    summed = {name: F.coalesce(F.sum(name), F.lit(0)) for name in sizes} | _cohorts(thresholds)
+    counted = [_counted(df, {name: F.count(F.lit(1))}, "metric", "value") for name, df in (("total_students", students), ("total_courses", courses))]
+    return _in_order([*counted, _counted(by_student, summed, "metric", "value")],
+                     ["total_students", "total_courses", *summed], "metric")
 
 
 def top_subjects(subjects: DataFrame, k: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
 from termwise.operators import reports
-from termwise.operators.cleaning import quarantine_rejected_rows
+from termwise.operators.cleaning import attendance_rows, clean_parsed_attendance, clean_parsed_grades, grade_rows, rejected_rows
 from termwise.operators.model import performance_master
 from termwise.plans.model import CleanModel, build_model
 from termwise.schemas import CLEAN_COLUMNS, STUDENT_REPORT_COLUMNS
@@ -65,12 +66,12 @@ STUDENT_LEVEL_REPORTS = {"high_performing_students", "low_performing_students",
 def stage_row_counts(raw: RawTables, m: CleanModel) -> DataFrame:
     """Rows of every raw input and every cleaned and derived table."""
     tables = {f"{name}_raw": getattr(raw, name) for name in RAW_TABLES} | {
-        "students_clean": m.students, "courses_clean": m.courses, "enrollments_clean": m.enrollments,
-        "grades_clean": m.grades, "attendance_clean": m.attendance,
-        "grade_summary": m.aligned_grade_summary, "attendance_summary": m.aligned_attendance_summary,
-        "student_performance_master": m.master,
-    }
-    return reports.row_counts(tables, "table_name")
+        "students_clean": m.students, "courses_clean": m.courses, "grades_clean": m.grades, "attendance_clean": m.attendance}
+    # The master has one row per valid enrollment, with a count wherever a summary has a row.
+    in_master = {"enrollments_clean": F.count(F.lit(1)), "grade_summary": F.count("assessment_count"),
+                 "attendance_summary": F.count("class_count"), "student_performance_master": F.count(F.lit(1))}
+    order = [*[f"{name}_raw" for name in RAW_TABLES], *[f"{name}_clean" for name in RAW_TABLES], *list(in_master)[1:]]
+    return reports.row_counts(tables, "table_name", (m.master, in_master), order)
 
 
 def _persisted(m: CleanModel) -> list[DataFrame]:
@@ -95,15 +96,19 @@ def clean_and_build_master(spark: SparkSession, input_dir: str, output_dir: str,
     """
     raw = read_raw_tables(spark, input_dir, input_format)
     m = build_model(raw)
+    # Events are read and parsed once, for the clean rows, the rejected ones and their number.
+    grades = grade_rows(raw.grades, F.col("GradeID").alias("record_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    attendance = attendance_rows(raw.attendance, F.col("AttendanceID").alias("record_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    m.grades, m.attendance = clean_parsed_grades(grades), clean_parsed_attendance(attendance)
     # A report alone is faster without these tables; here they are at hand.
     m.master = performance_master(m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary, m.students, m.courses)
-    kept = _persisted(m)
+    kept = [grades, attendance, *_persisted(m)]
     try:
         tables = m.clean_tables()
         for folder, df in tables.items():
             write_table_csv(df, os.path.join(output_dir, folder))
-        write_table_csv(quarantine_rejected_rows(raw.grades, raw.attendance), os.path.join(output_dir, "quarantined_rows_csv"))
-        counts = stage_row_counts(raw, m)
+        write_table_csv(rejected_rows(grades, attendance), os.path.join(output_dir, "quarantined_rows_csv"))
+        counts = stage_row_counts(replace(raw, grades=grades, attendance=attendance), m)
         counts_rows = counts.collect()
         for row in counts_rows:
             log.info("%s: %d rows", row.table_name, row.row_count)
@@ -137,9 +142,7 @@ def build_reports(clean: dict[str, DataFrame], thresholds: Thresholds = DEFAULT_
         "top_10_students": reports.top_students(summary, thresholds),
         "bottom_10_students": reports.bottom_students(summary, thresholds),
     }
-    out["analytics_overview"] = reports.analytics_overview(
-        clean["students"], clean["courses"], clean["enrollments"], clean["grade_summary"],
-        clean["attendance_summary"], summary, thresholds)
+    out["analytics_overview"] = reports.analytics_overview(clean["students"], clean["courses"], master, thresholds)
     out["_summary"] = summary
     return out
 

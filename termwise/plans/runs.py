@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.config import DEFAULT_THRESHOLDS
 from termwise.operators import advising, cleaning, fits, likely_matches, model, profiling, recovery, reports, risk_model, timeliness
 from termwise.plans.model import CleanModel, build_model
 from termwise.sources.raw import read_raw_tables, with_stored_order
@@ -163,9 +162,7 @@ def at_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     m = load_model(spark, data_dir)
-    return reports.analytics_overview(
-        m.students, m.courses, m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary,
-        reports.student_summary(m.master), DEFAULT_THRESHOLDS)
+    return reports.analytics_overview(m.students, m.courses, m.master)
 
 
 def top_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
