@@ -96,7 +96,7 @@ def cyclic_weights(docs: DataFrame, source_column: str = "source", pattern: tupl
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source", most_repeats: int = 3, seed: int = 0) -> DataFrame:
+                source_column: str = "source", most_repeats: int = 3, seed: int = 0, keep: list[str] | None = None) -> DataFrame:
     """How often each document goes into a mix of all sources.
 
     weights: columns source and weight, one row per source; the null source
@@ -104,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
     by weight, but none more than most_repeats times its own.
 
     Returns one row per row of docs whose source has a weight: doc (a struct
-    of all its columns), size (words), source_size, target (the source's
+    of the columns in keep, or of all), size (words), source_size, target (the source's
     budget) and copies (0 to most_repeats). Texts without words have size 0.
     Rows that repeat an id and its text are in or out together. The choice
     depends on ids, texts and seed alone.
@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
     key = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("null"))
     # 60 of the hash's bits, so that it is never negative.
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 64 - LEVELS * BUCKET_BITS)
-    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("key"),
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("doc"), key.alias("key"),
                         word_count(F.col(text_column)).alias("size"), hashed.alias("hash"))
     compact = durable(sized.select("key", "size", "hash"))
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))

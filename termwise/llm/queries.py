@@ -32,7 +32,7 @@ def labels_to_learn(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights 5, 2, 1 by source name."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs))
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs), keep=["doc_id", "source"])
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                       "doc.source", "copies")
 

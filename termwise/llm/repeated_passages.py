@@ -248,7 +248,7 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", window:
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     texts = docs.select(F.shiftright(row_place(docs), BLOCK_BITS).alias("block"),
-                        F.struct(*others, F.lit(0).alias("_")).alias("doc"), F.col(text_column).alias("text"))
+                        F.struct(*(others or [F.lit(0).alias("none")])).alias("doc"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = 1 + size // TEXT_PER_PART
 

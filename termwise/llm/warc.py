@@ -54,13 +54,15 @@ def record(values: dict) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + content + b"\r\n\r\n"
 
 
-def _fields(stream: io.BufferedReader) -> dict[str, str]:
-    """Header fields up to the empty line, with names in lower case."""
-    found = {}
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+def _fields(stream: io.BufferedReader) -> tuple[dict[str, str], int]:
+    """Header fields up to the empty line, with names in lower case, and the bytes that they take."""
+    found, line, size = {}, stream.readline(), 0
+    while line not in (b"\r\n", b"\n", b""):
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
-    return found
+        size += len(line)
+        line = stream.readline()
+    return found, size + len(line)
 
 
 def records(stream: io.BufferedReader, wanted: dict[str, set], with_payload: bool) -> Iterator[dict]:
@@ -68,18 +70,19 @@ def records(stream: io.BufferedReader, wanted: dict[str, set], with_payload: boo
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
-        fields = _fields(stream)
-        size = int(fields["content-length"])
+        fields, _ = _fields(stream)
+        rest = int(fields["content-length"])
         values = {name: fields.get(header.lower()) for name, header in HEADERS.items()}
         if any(values[name] not in allowed for name, allowed in wanted.items()):
-            _skip(stream, size)
+            _skip(stream, rest)
             continue
-        begin = stream.tell()
-        values["payload"], values["payload_bytes"] = None, size
+        stated = None
         if fields.get("content-type", "").startswith("application/http"):
-            stream.readline()
-            values["payload_bytes"] = int(_fields(stream).get("content-length", 0))
-        rest = size - (stream.tell() - begin)
+            status = stream.readline()
+            http, size = _fields(stream)
+            rest, stated = rest - len(status) - size, http.get("content-length")
+        # Only a revisit leaves out what its header states.
+        values["payload"], values["payload_bytes"] = None, int(stated) if stated and values["record_type"] == "revisit" else rest
         if with_payload and values["record_type"] != "revisit":
             values["payload"] = stream.read(rest)
         else:
@@ -91,7 +94,8 @@ def _skip(stream: io.BufferedReader, size: int) -> None:
     if stream.seekable():
         stream.seek(size, io.SEEK_CUR)
     else:
-        stream.read(size)
+        while size > 0 and (passed := len(stream.read(min(size, 1 << 20)))):
+            size -= passed
 
 
 @dataclass
@@ -141,7 +145,7 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceWriter):
-    """Every task writes a file of its own, which only counts once the whole write succeeds."""
+    """Every task writes a file of its own. Readers see all of them at once, when the whole write has succeeded."""
 
     def __init__(self, path: str):
         self.path, self.staging = path, f"_staging-{uuid.uuid4().hex}"
@@ -157,9 +161,13 @@ class WarcWriter(DataSourceWriter):
 
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _folder(self.path)
-        for message in messages:
-            if message:
-                system.move(f"{folder}/{self.staging}/{message.path}", f"{folder}/{message.path}")
+        written = {message.path for message in messages if message}
+        if not written:
+            return
+        for info in system.get_file_info(fs.FileSelector(f"{folder}/{self.staging}")):
+            if info.base_name not in written:  # left by a task that was run again
+                system.delete_file(info.path)
+        system.move(f"{folder}/{self.staging}", f"{folder}/{self.staging.lstrip('_').replace('staging', 'written')}")
 
 
 class WarcSource(DataSource):

@@ -1,10 +1,13 @@
 """Round trips through archives and token totals, and the whole pipeline."""
 
+import gzip
 import os
 import uuid
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from termwise.llm import near_duplicates, queries, token_counts, warc
@@ -27,6 +30,34 @@ def test_pages_survive_archives(spark, tmp_path):
     assert held.where("record_id in ('<urn:page:2>', '<urn:page:5>')").count() == 2
 
 
+def test_compressed_archives_and_responses_without_a_length(spark, tmp_path):
+    # Made up: one gzip member for each record, as crawlers write them.
+    def made(kind, number, http, body):
+        content = http.encode() + body
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\n"
+        head += f"Content-Type: {'application/http' if http else 'text/plain'}\r\nContent-Length: {len(content)}\r\n\r\n"
+        return gzip.compress(head.encode() + content + b"\r\n\r\n")
+
+    body = "é\r\n\r\nWARC/1.0".encode() * 1000
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([
+        made("warcinfo", 1, "", b"software: x"), made("response", 2, "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", body),
+        made("request", 3, "GET / HTTP/1.1\r\n\r\n", b""), made("response", 4, "HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n", b"abc")]))
+    warc.register(spark)
+    held = spark.read.format("warc").load(str(tmp_path))
+    assert [(r.record_id, r.payload_bytes) for r in held.select("record_id", "payload_bytes").collect()] == [("<1>", 11), ("<2>", len(body)), ("<3>", 0), ("<4>", 3)]
+    assert [bytes(r.payload) for r in held.where("record_type = 'response'").collect()] == [body, b"abc"]
+
+
+def test_a_write_that_stops_halfway_stays_invisible(tmp_path):
+    writer = warc.WarcWriter(str(tmp_path))
+    row = Row(**dict.fromkeys(warc.HEADERS, "x"), payload_bytes=1, payload=b"a")
+    kept, _ = writer.write(iter([row])), writer.write(iter([row, row]))
+    reader = warc.WarcReader(str(tmp_path), StructType().add("record_id", "string"))
+    assert [part.paths for part in reader.partitions()] == [[]]
+    writer.commit([kept, None])
+    assert sum(1 for part in reader.partitions() for _ in reader.read(part)) == 1
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     counts = "source string, lang string, tokenizer string, tokens long"
     first = spark.createDataFrame([("a", "en", "v1", 10), ("a", "en", "v1", 5), (None, "de", "v1", 7)], counts)
