@@ -26,7 +26,7 @@ from termwise.llm.storage import durable
 from termwise.llm.word_hashes import byte_class, mix, pieces, split_words, whole_groups
 
 # Bytes of text whose phrases a task counts before it hands on their stripes.
-COUNTED_BYTES = 12 << 20
+COUNTED_BYTES = 10 << 20
 # Parts of a stripe whose prefix is a language (and so all of its words) or very frequent.
 PARTS = 256
 # A prefix with one in so many of all words is very frequent.
@@ -108,8 +108,9 @@ def _merged(least: int) -> Callable:
             name, first, place = np.unique(_extended(prefix, word), return_index=True, return_inverse=True)
             total = np.bincount(place, counts, len(name)).astype(np.int64)
             often = np.flatnonzero(total >= least)
-            letters = [x for text in stripes.column("spelled").drop_null().to_pylist() for x in text.split("\n")]
-            text = pa.array([letters[at] for at in first[often].tolist()] if letters else [None] * len(often), pa.string())
+            text = pa.nulls(len(often), pa.string())
+            if stripes.column("spelled").null_count == 0:
+                text = pc.split_pattern(stripes.column("spelled"), "\n").combine_chunks().flatten().take(pa.array(first[often]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name[often].view(np.int64)), pa.array(prefix[first[often]].view(np.int64)), pa.array(word[first[often]].view(np.int64)),
                  pa.array(total[often]), text], ["name", "prefix", "word", "n", "spelled"])
