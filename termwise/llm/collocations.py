@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.hash_filter import hash_filter, passes
 from termwise.llm.storage import durable
-from termwise.llm.word_hashes import byte_class, mix, pieces, split_words, whole_groups
+from termwise.llm.word_hashes import byte_class, byte_hashes, mix, pieces, split_words, text_bytes, whole_groups
 
 # Bytes of text whose phrases a task counts before it hands on their stripes.
 COUNTED_BYTES = 10 << 20
@@ -36,7 +36,7 @@ _BREAKS = byte_class((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x
 _IN_WORD = ~(_BREAKS | byte_class((0x09, 0x09), (0x20, 0x20)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-# words and counts hold 8 and 4 bytes a word; spelled, one word a line, is only there for single words.
+# words and counts hold 8 and 4 bytes a word. Single words are spelled instead, one a line; the hash of no letters is 0.
 _STRIPE = ["prefix", "part", "words", "counts", "spelled"]
 
 
@@ -85,12 +85,14 @@ def _stripes(size: int, shared) -> Callable:
             prefix, part = prefix[order], part[order]
             edges = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))[:len(prefix)])
             bounds = np.append(edges, len(prefix))
-            spelled = pa.nulls(len(edges), pa.string())
+            hashes, spelled = _packed(word[order], bounds), pa.nulls(len(edges), pa.string())
             if size == 1:
+                hashes = pa.nulls(len(edges), pa.binary())
                 text, own = words.data.tobytes().lower(), at[order]
-                letters = [text[a:b] for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())]
+                ends = np.where(word[order] == 0, words.starts[own], words.ends[own])
+                letters = [text[a:b] for a, b in zip(words.starts[own].tolist(), ends.tolist())]
                 spelled = pa.array([b"\n".join(letters[a:b]).decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(prefix[edges].view(np.int64)), pa.array(part[edges]), _packed(word[order], bounds),
+            yield pa.RecordBatch.from_arrays([pa.array(prefix[edges].view(np.int64)), pa.array(part[edges]), hashes,
                                               _packed(n[order].astype(np.uint32), bounds), spelled], _STRIPE)
 
     return run
@@ -102,15 +104,19 @@ def _merged(least: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["prefix", "part"]):
             stripes = table.combine_chunks()
-            word, counts = _unpacked(stripes.column("words"), np.uint64), _unpacked(stripes.column("counts"), np.uint32)
-            size = pc.binary_length(stripes.column("words")).to_numpy() // 8
+            counts, letters = _unpacked(stripes.column("counts"), np.uint32), None
+            if stripes.column("spelled").null_count == 0:
+                letters = pc.split_pattern(stripes.column("spelled"), "\n").combine_chunks().flatten()
+                data, offsets = text_bytes(letters)
+                word = byte_hashes(data, offsets[:-1], offsets[1:])
+            else:
+                word = _unpacked(stripes.column("words"), np.uint64)
+            size = pc.binary_length(stripes.column("counts")).to_numpy() // 4
             prefix = np.repeat(stripes.column("prefix").to_numpy().view(np.uint64), size)
             name, first, place = np.unique(_extended(prefix, word), return_index=True, return_inverse=True)
             total = np.bincount(place, counts, len(name)).astype(np.int64)
             often = np.flatnonzero(total >= least)
-            text = pa.nulls(len(often), pa.string())
-            if stripes.column("spelled").null_count == 0:
-                text = pc.split_pattern(stripes.column("spelled"), "\n").combine_chunks().flatten().take(pa.array(first[often]))
+            text = pa.nulls(len(often), pa.string()) if letters is None else letters.take(pa.array(first[often]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name[often].view(np.int64)), pa.array(prefix[first[often]].view(np.int64)), pa.array(word[first[often]].view(np.int64)),
                  pa.array(total[often]), text], ["name", "prefix", "word", "n", "spelled"])
