@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.operators import advising, cleaning, fits, likely_matches, model, profiling, recovery, reports, risk_model, timeliness
+from termwise.operators import advising, cleaning, fits, likely_matches, model, profiling, recovery, reports, risk_model, timeliness, transcripts
 from termwise.plans.model import CleanModel, build_model
 from termwise.sources.raw import read_raw_tables, with_stored_order
 
@@ -351,6 +351,12 @@ def likely_same_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return likely_matches.likely_same_students(load_model(spark, data_dir).students)
 
 
+def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = load_model(spark, data_dir)
+    letters = model.backfill_letter_grades(m.enrollments, cleaning.valid_grade_rows(m.raw.grades))
+    return transcripts.student_transcripts(letters, m.students, m.courses)
+
+
 # Reports for advisers ------------------------------------------------------
 
 def consecutive_absences(spark: SparkSession, data_dir: str) -> DataFrame:
