@@ -242,3 +242,21 @@ def test_toxicity_learns_from_more_than_one_copied_text(documents, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels: list(zip(texts.to_pylist(), labels.tolist())))
     learned = toxicity.fit_toxicity(rows.unionByName(copies[0]).unionByName(copies[1]), sample=10)
     assert len(learned) == len(set(learned)) == 30 and sum(label for _, label in learned) == 10
+
+
+def test_queries_meet_their_neighbours_but_few_other_vectors():
+    draw = np.random.default_rng(8)
+    groups = draw.normal(size=(1000, 64))
+    vectors = np.repeat(groups, 50, axis=0) + 1.2 * draw.normal(size=(50_000, 64))
+    queries = vectors[::1000]
+    share = nearest.REACH / np.sqrt(len(vectors))
+    met = np.zeros((len(queries), len(vectors)), np.int64)
+    for given, asked in zip(nearest.near_axes(vectors, nearest.TABLES), nearest.near_axes(queries, nearest.TABLES)):
+        axes = np.sort(np.argpartition(-given, 1, axis=1)[:, :2], axis=1) @ [1000, 1]
+        one, other = nearest.likeliest_pairs(asked, share)
+        for query, buckets in enumerate(one * 1000 + other):
+            met[query] += np.isin(axes, buckets)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-(directions[::1000] @ directions.T), axis=1)[:, 1:21]
+    assert np.take_along_axis(met > 0, best, 1).mean() >= 0.9
+    assert met.sum(axis=1).mean() < 0.2 * len(vectors)
