@@ -52,6 +52,15 @@ def test_likely_same_students_match_a_comparison_of_all(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_names_meet_without_being_sent_to_every_executor(spark, capsys):
+    students = spark.range(50).select(F.col("id").alias("student_id"), F.concat(F.lit("Ann"), F.col("id").cast("string")).alias("first_name"),
+                                      F.lit("Lee").alias("last_name"), F.when(F.col("id") % 2 == 0, F.lit(DAY(2001, 1, 1))).alias("date_of_birth"))
+    found = likely_matches.likely_same_students(students)
+    assert found.count() == 50 * 49 // 2
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_mean_just_below_the_limit_rounds_up_and_is_no_risk(spark):
     scores = [59.30, 58.69, 57.66, 64.33]  # their mean is exactly 59.995
     rows = [(1, 2024, semester, 3.0, score, 90.0) for semester in (1, 2) for score in scores]
