@@ -13,7 +13,7 @@ rows does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.functions.calendar import semester_of_term, term_from_label, term_of_date
@@ -154,6 +154,11 @@ def parse_attendance_values(keyed: DataFrame) -> DataFrame:
     })
 
 
+def by_course_of_student(events: DataFrame) -> DataFrame:
+    """Bring the events of a student's course together. Repeats and terms are then found without moving rows again."""
+    return events.repartition("student_id", "course_id")
+
+
 def grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Every raw assessment with normalised keys and parsed values; repeats kept."""
     keyed = raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date", *extra)
@@ -178,13 +183,13 @@ def _valid_attendance(parsed: DataFrame) -> DataFrame:
 
 def clean_grades(raw: DataFrame) -> DataFrame:
     """Clean assessments: raw repeats removed first, then invalid scores and dates dropped."""
-    distinct_raw = raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date").distinct()
+    distinct_raw = by_course_of_student(raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date")).distinct()
     return _valid_grades(parse_grade_values(distinct_raw, _typed(raw, "Score")))
 
 
 def clean_attendance(raw: DataFrame) -> DataFrame:
     """Clean sessions: raw repeats removed first, then unknown statuses and bad dates dropped."""
-    distinct_raw = raw.select(*_event_keys(raw), "AttendanceStatus", "Date").distinct()
+    distinct_raw = by_course_of_student(raw.select(*_event_keys(raw), "AttendanceStatus", "Date")).distinct()
     return _valid_attendance(parse_attendance_values(distinct_raw))
 
 
@@ -217,19 +222,14 @@ def valid_attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
 def _rejected(parsed: DataFrame, repeat_key: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
     """Rows of one parsed event table that cleaning drops, with the first failing reason.
 
-    The kept copy of a repeat group is its smallest record id. Only groups that
-    do repeat, a small part of the table, are joined back on the repeat key.
+    The kept copy of a repeat group is its smallest record id.
     """
-    kept = parsed.groupBy(*repeat_key).agg(F.min("record_id").alias("_kept_id"), F.count(F.lit(1)).alias("_copies")).filter(
-        F.col("_copies") > 1)
-    p, k = parsed.alias("p"), kept.alias("k")
-    joined = p.join(k, [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in repeat_key], "left").select(
-        "p.*", "k._kept_id"
-    )
+    copies = Window.partitionBy(*repeat_key).orderBy(F.col("record_id").asc_nulls_last())
+    marked = parsed.withColumn("_kept_id", F.first_value("record_id").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     reason = F.when(F.col("record_id") != F.col("_kept_id"), F.lit("repeat"))
     for name, cond in checks:
         reason = reason.when(cond, F.lit(name))
-    return joined.select(F.col("record_id").cast("bigint").alias("record_id"), reason.alias("reason")).filter(
+    return marked.select(F.col("record_id").cast("bigint").alias("record_id"), reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
