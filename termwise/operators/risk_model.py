@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.config import DEFAULT_THRESHOLDS, Thresholds
+from termwise.config import DEFAULT_THRESHOLDS, Thresholds, require_checkpoint_dir
 from termwise.functions.rounding import half_up_avg
 
 # Stands for a mean that a student has no graded or attended course for.
@@ -52,7 +52,8 @@ def next_semester_risk(master: DataFrame, year: int, semester: int, thresholds:
     happened in that semester or later has a part in the probability. Without
     any earlier example, it is one half.
     """
-    rows = _student_semesters(master, thresholds)
+    require_checkpoint_dir(master.sparkSession)
+    rows = _student_semesters(master, thresholds).checkpoint()  # learning reads them several times
     time, target = F.struct("year", "semester"), F.struct(F.lit(year).alias("year"), F.lit(semester).alias("semester"))
     wanted = rows.where(time == target)
     examples = rows.where(time < target).withColumn("label", F.col("at_risk").cast("double"))
