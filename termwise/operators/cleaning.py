@@ -159,15 +159,20 @@ def by_course_of_student(events: DataFrame) -> DataFrame:
     return events.repartition("student_id", "course_id")
 
 
-def grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Every raw assessment with normalised keys and parsed values; repeats kept."""
+def grade_rows(raw: DataFrame, *extra: Column, by_course: bool = False) -> DataFrame:
+    """Every raw assessment with normalised keys and parsed values; repeats kept.
+
+    by_course also brings the rows of a student's course together, before their
+    values are parsed, so that only the raw text is moved.
+    """
     keyed = raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date", *extra)
-    return parse_grade_values(keyed, _typed(raw, "Score"))
+    return parse_grade_values(by_course_of_student(keyed) if by_course else keyed, _typed(raw, "Score"))
 
 
-def attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Every raw session with normalised keys and parsed values; repeats kept."""
-    return parse_attendance_values(raw.select(*_event_keys(raw), "AttendanceStatus", "Date", *extra))
+def attendance_rows(raw: DataFrame, *extra: Column, by_course: bool = False) -> DataFrame:
+    """Every raw session with normalised keys and parsed values; repeats kept. by_course is that of ``grade_rows``."""
+    keyed = raw.select(*_event_keys(raw), "AttendanceStatus", "Date", *extra)
+    return parse_attendance_values(by_course_of_student(keyed) if by_course else keyed)
 
 
 def _valid_grades(parsed: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from termwise.config import DEFAULT_THRESHOLDS, Thresholds
 from termwise.operators import reports
 from termwise.operators.cleaning import (
     attendance_rows,
-    by_course_of_student,
     clean_parsed_attendance,
     clean_parsed_grades,
     grade_rows,
@@ -104,8 +103,8 @@ def clean_and_build_master(spark: SparkSession, input_dir: str, output_dir: str,
     raw = read_raw_tables(spark, input_dir, input_format)
     m = build_model(raw)
     # Events are read and parsed once, for the clean rows, the rejected ones and their number.
-    grades = by_course_of_student(grade_rows(raw.grades, F.col("GradeID").alias("record_id"))).persist(StorageLevel.MEMORY_AND_DISK)
-    attendance = by_course_of_student(attendance_rows(raw.attendance, F.col("AttendanceID").alias("record_id"))).persist(StorageLevel.MEMORY_AND_DISK)
+    grades = grade_rows(raw.grades, F.col("GradeID").alias("record_id"), by_course=True).persist(StorageLevel.MEMORY_AND_DISK)
+    attendance = attendance_rows(raw.attendance, F.col("AttendanceID").alias("record_id"), by_course=True).persist(StorageLevel.MEMORY_AND_DISK)
     m.grades, m.attendance = clean_parsed_grades(grades), clean_parsed_attendance(attendance)
     # A report alone is faster without these tables; here they are at hand.
     m.master = performance_master(m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary, m.students, m.courses)

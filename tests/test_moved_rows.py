@@ -52,3 +52,9 @@ def test_tables_are_stored_compressed_and_read_back(spark, tmp_path):
     write_table_csv(table, str(tmp_path / "t"))
     assert {part.suffix for part in (tmp_path / "t").glob("part-*")} == {".gz"}
     assert sorted(map(tuple, read_typed_csv(spark, str(tmp_path / "t")).collect())) == [(n, ' a "b", c') for n in range(3)]
+
+
+def test_event_rows_are_moved_before_their_values_are_parsed(spark, capsys):
+    dated = events(spark).withColumn("Date", F.concat(F.lit("2024-03-1"), F.col("GradeID") % 9))
+    parsed, moved = plan(cleaning.grade_rows(dated, by_course=True), capsys).split("Exchange")
+    assert "regexp_extract" in parsed and "regexp_extract" not in moved
