@@ -68,8 +68,8 @@ class PartEncoder:
         self.size = np.append(self.size, size)[order]
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
 
-    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, each text followed by the id end, and where each text begins (and the last ends)."""
+    def _parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each part of the texts among the known ones, and the number of the part with which each text begins (and the last ends)."""
         data, offsets = text_bytes(texts)
         # Before white space that follows a visible ASCII character or a letter from À to ÿ (lead byte C3).
         cut = np.zeros(len(data) + 1, bool)
@@ -83,13 +83,22 @@ class PartEncoder:
             self._forget()
         new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
         self._learn(names[new], [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
-        known = np.searchsorted(self.names, names)
-        first, count = self.first[known][part], self.size[known][part]
+        return np.searchsorted(self.names, names)[part], np.searchsorted(starts, offsets)
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, each text followed by the id end, and where each text begins (and the last ends)."""
+        known, of_text = self._parts(texts)
+        first, count = self.first[known], self.size[known]
         begin = np.concatenate(([0], np.cumsum(count)))
         ids = self.ids[np.repeat(first - begin[:-1], count) + np.arange(begin[-1])]
-        bounds = begin[np.searchsorted(starts, offsets)]
+        bounds = begin[of_text]
         return np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
 
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """Number of token ids of each text."""
+        known, of_text = self._parts(texts)
+        return np.diff(np.concatenate(([0], np.cumsum(self.size[known])))[of_text])
+
 
 def _tokenized(shared, window: int, end: int) -> Callable:
     """Whole windows and the rest of each document, as ids of two or four bytes."""

@@ -13,6 +13,7 @@ batch that stopped halfway can be committed again.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -23,12 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termwise.llm.packing import ENCODED_BYTES, PartEncoder
 from termwise.llm.word_hashes import pieces
 
 KEYS = ["source", "lang", "tokenizer"]
 _COMMITS = "batch string, folder string"
 
 
+def _counts_by_part(tokenizer: dict) -> bool:
+    """Whether a text has as many tokens as the parts in which ``PartEncoder`` encodes it."""
+    split = tokenizer.get("pre_tokenizer") or {}
+    return (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+            and all(token["special"] for token in tokenizer.get("added_tokens", []))
+            and not any(tokenizer.get(step) for step in ("normalizer", "truncation", "padding")))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text", source_column: str = "source",
                  language_column: str = "lang", version: str | None = None) -> DataFrame:
     """Columns source, lang, tokenizer and tokens, one row per row of docs.
@@ -36,6 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     tokenizer_file is a JSON file of the tokenizers library, read here and sent
     to the tasks; version names it (its file name if not given). Special tokens
     are neither added nor recognised. Null and empty texts have 0 tokens.
+    Byte-level tokenizers encode each distinct part of the texts once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -47,9 +58,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
 
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
-        for batch in pieces(batches, "text", 1 << 19):
-            texts = batch.column("text").fill_null("").to_pylist()
-            counts = [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoder = PartEncoder(tokenizer) if _counts_by_part(json.loads(shared.value)) else None
+        for batch in pieces(batches, "text", ENCODED_BYTES if encoder else 1 << 19):
+            if encoder:
+                counts = encoder.lengths(batch.column("text"))
+            else:
+                texts = batch.column("text").fill_null("").to_pylist()
+                counts = [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([batch.column("source"), batch.column("lang"), pa.array(counts, pa.int64())],
                                              ["source", "lang", "tokens"])
 

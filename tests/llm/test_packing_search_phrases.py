@@ -5,8 +5,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +132,20 @@ def test_long_words_that_share_a_sum_have_different_hashes():
         word += word.translate(str.maketrans("ab", "ba"))
     hashes = word_hashes.split_words(pa.array([word, word.translate(str.maketrans("ab", "ba")), word.upper(), word]), lower=True).hashes
     assert hashes[0] != hashes[1] and hashes[0] == hashes[2] == hashes[3]
+
+
+def test_texts_are_counted_by_parts_that_are_encoded_once():
+    class Letters:  # made up: one token for each character
+        def __init__(self):
+            self.encoded = []
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.encoded += texts
+            return [SimpleNamespace(ids=[1] * len(text)) for text in texts]
+
+    tokenizer = Letters()
+    encoder = packing.PartEncoder(tokenizer)
+    texts = ["the cat the cat", None, "", "the  dog", "é the"]
+    for _ in range(2):
+        assert encoder.lengths(pa.array(texts)).tolist() == [len(text or "") for text in texts]
+    assert len(tokenizer.encoded) == len(set(tokenizer.encoded)) == 5
