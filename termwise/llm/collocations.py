@@ -36,7 +36,7 @@ _BREAKS = byte_class((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x
 _IN_WORD = ~(_BREAKS | byte_class((0x09, 0x09), (0x20, 0x20)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-# words and counts hold 8 and 4 bytes a word. Single words are spelled instead, one a line; the hash of no letters is 0.
+# words and counts hold 7 and 4 bytes a word. Single words are spelled instead, one a line; the hash of no letters is 0.
 _STRIPE = ["prefix", "part", "words", "counts", "spelled"]
 
 
@@ -45,6 +45,11 @@ def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(prefix * _STEP + word)
 
 
+def _short(word: np.ndarray) -> np.ndarray:
+    """Hashes of 7 bytes, which tell the frequent words of a language apart. Most of what is moved are such hashes."""
+    return word >> np.uint64(8)
+
+
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Values from each bound to the next as bytes."""
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]).cast(pa.binary())
@@ -54,6 +59,15 @@ def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), kind)
 
 
+def _packed_words(short: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return _packed(np.ascontiguousarray(short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).reshape(-1), bounds * 7)
+
+
+def _unpacked_words(packed: pa.ChunkedArray) -> np.ndarray:
+    held = _unpacked(packed, np.uint8).reshape(-1, 7)
+    return np.pad(held, ((0, 0), (0, 1))).view("<u8").reshape(-1)
+
+
 def _stripes(size: int, shared) -> Callable:
     """Stripes of all prefixes of size - 1 words. The prefix of a single word is its language."""
 
@@ -65,15 +79,16 @@ def _stripes(size: int, shared) -> Callable:
             # Words with equal numbers are in one piece of one text.
             piece = np.searchsorted(np.flatnonzero(_BREAKS[words.data]), words.starts) + np.repeat(np.arange(len(count)), count)
             prefix = np.repeat(batch.column("language").to_numpy().view(np.uint64), count)
+            following = words.hashes
             for k in range(1, size):
                 last = len(words.hashes) - k + 1
-                names = _extended(prefix[:last], words.hashes[k - 1:])
-                prefix = names
+                prefix = _extended(prefix[:last], following[k - 1:])
+                following = _short(words.hashes)
             at = np.flatnonzero(piece[:len(prefix) - (size > 1)] == piece[size - 1:]) if len(prefix) else np.zeros(0, np.int64)
             if size > 1:
                 known = passes(frequent, prefix)
                 at = at[known[at] & known[at + 1]]
-            prefix, word = prefix[at], words.hashes[at + size - 1]
+            prefix, word = prefix[at], following[at + size - 1]
             _, first, n = np.unique(_extended(prefix, word), return_index=True, return_counts=True)
             at, prefix, word = at[first], prefix[first], word[first]
             if size == 1:  # word 0 stands for all words of the language
@@ -85,8 +100,9 @@ def _stripes(size: int, shared) -> Callable:
             prefix, part = prefix[order], part[order]
             edges = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))[:len(prefix)])
             bounds = np.append(edges, len(prefix))
-            hashes, spelled = _packed(word[order], bounds), pa.nulls(len(edges), pa.string())
-            if size == 1:
+            if size > 1:
+                hashes, spelled = _packed_words(word[order], bounds), pa.nulls(len(edges), pa.string())
+            else:
                 hashes = pa.nulls(len(edges), pa.binary())
                 text, own = words.data.tobytes().lower(), at[order]
                 ends = np.where(word[order] == 0, words.starts[own], words.ends[own])
@@ -110,7 +126,7 @@ def _merged(least: int) -> Callable:
                 data, offsets = text_bytes(letters)
                 word = byte_hashes(data, offsets[:-1], offsets[1:])
             else:
-                word = _unpacked(stripes.column("words"), np.uint64)
+                word = _unpacked_words(stripes.column("words"))
             size = pc.binary_length(stripes.column("counts")).to_numpy() // 4
             prefix = np.repeat(stripes.column("prefix").to_numpy().view(np.uint64), size)
             name, first, place = np.unique(_extended(prefix, word), return_index=True, return_inverse=True)
@@ -128,8 +144,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_co
     """Phrases of 1 word, 2 words, ... up to longest that occur at least so often in a language.
 
     Each table has the columns name, lang, phrase (an array of words), word
-    (the last one's hash) and n. In the first, word 0 counts all words of the
-    language. See ``collocations`` for what words and phrases are.
+    (the last one's hash, after the first table a shorter one) and n. In the
+    first, word 0 counts all words of the language. See ``collocations`` for what words and phrases are.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(language_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
@@ -147,7 +163,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_co
             phrases = merged.join(languages, merged.prefix == languages.language)
             phrases = phrases.select("name", "lang", F.array("spelled").alias("phrase"), "n", "word")
         else:
-            spelling = found[0].select("lang", "word", F.col("phrase")[0].alias("last"))
+            spelling = found[0].select("lang", F.shiftrightunsigned("word", 8).alias("word"), F.col("phrase")[0].alias("last"))
             before = found[-1].select(F.col("name").alias("prefix"), "lang", "phrase")
             phrases = (merged.select("name", "prefix", "word", "n").join(before, "prefix").join(spelling, ["lang", "word"])
                        .select("name", "lang", F.concat("phrase", F.array("last")).alias("phrase"), "n", "word"))

@@ -134,6 +134,13 @@ def test_long_words_that_share_a_sum_have_different_hashes():
     assert hashes[0] != hashes[1] and hashes[0] == hashes[2] == hashes[3]
 
 
+def test_words_after_a_phrase_are_moved_in_seven_bytes_each():
+    hashes = collocations._short(np.array([1 << 8, 2**64 - 1, 12345678901234567890], np.uint64))
+    packed = collocations._packed_words(hashes, np.array([0, 1, 3]))
+    assert [len(x) for x in packed.to_pylist()] == [7, 14]
+    assert collocations._unpacked_words(packed).tolist() == hashes.tolist()
+
+
 def test_texts_are_counted_by_parts_that_are_encoded_once():
     class Letters:  # made up: one token for each character
         def __init__(self):
