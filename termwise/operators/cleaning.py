@@ -198,16 +198,6 @@ def clean_attendance(raw: DataFrame) -> DataFrame:
     return _valid_attendance(parse_attendance_values(distinct_raw))
 
 
-def clean_parsed_grades(parsed: DataFrame) -> DataFrame:
-    """``clean_grades`` of a raw table from its ``grade_rows``, for callers that keep those."""
-    return _valid_grades(parsed.select(*GRADE_REPEAT_KEY, "assignment_type", "score", "event_date").distinct())
-
-
-def clean_parsed_attendance(parsed: DataFrame) -> DataFrame:
-    """``clean_attendance`` of a raw table from its ``attendance_rows``, for callers that keep those."""
-    return _valid_attendance(parsed.select(*ATTENDANCE_REPEAT_KEY, "attendance_status", "event_date").distinct())
-
-
 def valid_grade_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Assessments that pass cleaning, before raw repeats are removed (every raw row counts)."""
     parsed = grade_rows(raw, *extra)
@@ -224,45 +214,85 @@ def valid_attendance_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     ))
 
 
-def _rejected(parsed: DataFrame, repeat_key: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
+# Why cleaning drops a row that is no repeat, and when; the first reason counts.
+_GRADE_CHECKS = [("bad_key", "student_id is null or course_id is null"), ("bad_score", "score is null"), ("bad_date", "event_date is null")]
+_ATTENDANCE_CHECKS = [_GRADE_CHECKS[0], ("bad_status", "attendance_status is null"), _GRADE_CHECKS[2]]
+
+
+def _with_copies(events: DataFrame, repeat_key: list[str]) -> DataFrame:
+    """Mark the first row of each repeat group, by record id, and the rows that repeat it under another id."""
+    copies = Window.partitionBy(*repeat_key).orderBy(F.col("record_id").asc_nulls_last())
+    first_id = F.first_value("record_id").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return events.withColumns({"is_first": F.row_number().over(copies) == 1, "is_repeat": F.col("record_id") != first_id})
+
+
+def _reason(checks: list[tuple[str, str]]) -> Column:
+    """The first reason for which cleaning drops a row; null if there is none."""
+    reason = F.when(F.col("is_repeat"), F.lit("repeat"))
+    for name, condition in checks:
+        reason = reason.when(F.expr(condition), F.lit(name))
+    return reason.alias("reason")
+
+
+def _rejected(parsed: DataFrame, repeat_key: list[str], checks: list[tuple[str, str]]) -> DataFrame:
     """Rows of one parsed event table that cleaning drops, with the first failing reason.
 
     The kept copy of a repeat group is its smallest record id.
     """
-    copies = Window.partitionBy(*repeat_key).orderBy(F.col("record_id").asc_nulls_last())
-    marked = parsed.withColumn("_kept_id", F.first_value("record_id").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    reason = F.when(F.col("record_id") != F.col("_kept_id"), F.lit("repeat"))
-    for name, cond in checks:
-        reason = reason.when(cond, F.lit(name))
-    return marked.select(F.col("record_id").cast("bigint").alias("record_id"), reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    return _reasons(_with_copies(parsed, repeat_key).select(F.col("record_id").cast("bigint").alias("record_id"), _reason(checks)))
+
+
+def _reasons(judged: DataFrame) -> DataFrame:
+    return judged.select("record_id", "reason").filter(F.col("reason").isNotNull())
+
+
+def _by_source(grades: DataFrame, attendance: DataFrame) -> DataFrame:
+    return grades.select(F.lit("grades").alias("source_table"), "record_id", "reason").unionByName(
+        attendance.select(F.lit("attendance").alias("source_table"), "record_id", "reason"))
 
 
 def quarantine_rejected_rows(raw_grades: DataFrame, raw_attendance: DataFrame) -> DataFrame:
     """Every raw event row that cleaning removes, with the first reason it fails:
     'repeat', then 'bad_score' (grades) or 'bad_status' (attendance), then 'bad_date'.
     Kept plus rejected rows equal the raw row count of each table."""
-    return rejected_rows(grade_rows(raw_grades, F.col("GradeID").alias("record_id")),
-                         attendance_rows(raw_attendance, F.col("AttendanceID").alias("record_id")))
+    return _by_source(
+        _rejected(grade_rows(raw_grades, F.col("GradeID").alias("record_id")), GRADE_REPEAT_KEY, _GRADE_CHECKS),
+        _rejected(attendance_rows(raw_attendance, F.col("AttendanceID").alias("record_id")), ATTENDANCE_REPEAT_KEY, _ATTENDANCE_CHECKS))
 
 
-def rejected_rows(parsed_grades: DataFrame, parsed_attendance: DataFrame) -> DataFrame:
-    """``quarantine_rejected_rows`` of raw tables from their parsed rows, which also have a record_id."""
-    bad_key = ("bad_key", F.col("student_id").isNull() | F.col("course_id").isNull())
-    grades = _rejected(
-        parsed_grades,
-        GRADE_REPEAT_KEY,
-        [bad_key, ("bad_score", F.col("score").isNull()), ("bad_date", F.col("event_date").isNull())],
-    )
-    attendance = _rejected(
-        parsed_attendance,
-        ATTENDANCE_REPEAT_KEY,
-        [bad_key, ("bad_status", F.col("attendance_status").isNull()), ("bad_date", F.col("event_date").isNull())],
-    )
-    return grades.select(F.lit("grades").alias("source_table"), "record_id", "reason").unionByName(
-        attendance.select(F.lit("attendance").alias("source_table"), "record_id", "reason")
-    )
+def judged_grades(raw: DataFrame) -> DataFrame:
+    """Every raw assessment with its parsed values, the reason for which cleaning drops it, and whether it is the first of its copies.
+
+    For callers that need clean and rejected rows: the raw text is moved and
+    sorted once, and left out of the result, which is small enough to keep.
+    """
+    keyed = by_course_of_student(raw.select(*_event_keys(raw), "AssignmentType", "Score", "Date", F.col("GradeID").alias("record_id")))
+    parsed = parse_grade_values(_with_copies(keyed, GRADE_REPEAT_KEY), _typed(raw, "Score"))
+    return parsed.select("student_id", "course_id", "assignment_type", "score", "event_date",
+                         F.col("record_id").cast("bigint").alias("record_id"), _reason(_GRADE_CHECKS), "is_first")
+
+
+def judged_attendance(raw: DataFrame) -> DataFrame:
+    """Every raw session in the way of ``judged_grades``."""
+    keyed = by_course_of_student(raw.select(*_event_keys(raw), "AttendanceStatus", "Date", F.col("AttendanceID").alias("record_id")))
+    parsed = parse_attendance_values(_with_copies(keyed, ATTENDANCE_REPEAT_KEY))
+    return parsed.select("student_id", "course_id", "attendance_status", "event_date",
+                         F.col("record_id").cast("bigint").alias("record_id"), _reason(_ATTENDANCE_CHECKS), "is_first")
+
+
+def passed_grades(judged: DataFrame) -> DataFrame:
+    """``clean_grades`` of a raw table from its ``judged_grades``."""
+    return _valid_grades(judged.where(F.col("is_first") & F.col("reason").isNull()))
+
+
+def passed_attendance(judged: DataFrame) -> DataFrame:
+    """``clean_attendance`` of a raw table from its ``judged_attendance``."""
+    return _valid_attendance(judged.where(F.col("is_first") & F.col("reason").isNull()))
+
+
+def rejected_rows(grades: DataFrame, attendance: DataFrame) -> DataFrame:
+    """``quarantine_rejected_rows`` of raw tables from their judged rows."""
+    return _by_source(_reasons(grades), _reasons(attendance))
 
 
 def prepare_seed_enrollments(raw: DataFrame, raw_students: DataFrame, raw_courses: DataFrame,

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from termwise.config import DEFAULT_THRESHOLDS, Thresholds
 from termwise.operators import reports
 from termwise.operators.cleaning import (
-    attendance_rows,
-    clean_parsed_attendance,
-    clean_parsed_grades,
-    grade_rows,
+    judged_attendance,
+    judged_grades,
+    passed_attendance,
+    passed_grades,
     rejected_rows,
 )
 from termwise.operators.model import performance_master
 from termwise.plans.model import CleanModel, build_model
-from termwise.schemas import CLEAN_COLUMNS, STUDENT_REPORT_COLUMNS
+from termwise.schemas import CLEAN_COLUMNS, STUDENT_REPORT_COLUMNS, TERM_KEY
 from termwise.sources.csv_io import (
     read_typed_csv,
     require_paths,
@@ -82,8 +82,7 @@ def stage_row_counts(raw: RawTables, m: CleanModel) -> DataFrame:
 
 def _persisted(m: CleanModel) -> list[DataFrame]:
     # Each of these is written, counted and read by later tables.
-    keep = [m.students, m.courses, m.enrollments, m.grades, m.attendance, m.aligned_grade_summary,
-            m.aligned_attendance_summary, m.master]
+    keep = [m.students, m.courses, m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary, m.master]
     for df in keep:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     return keep
@@ -102,10 +101,12 @@ def clean_and_build_master(spark: SparkSession, input_dir: str, output_dir: str,
     """
     raw = read_raw_tables(spark, input_dir, input_format)
     m = build_model(raw)
-    # Events are read and parsed once, for the clean rows, the rejected ones and their number.
-    grades = grade_rows(raw.grades, F.col("GradeID").alias("record_id"), by_course=True).persist(StorageLevel.MEMORY_AND_DISK)
-    attendance = attendance_rows(raw.attendance, F.col("AttendanceID").alias("record_id"), by_course=True).persist(StorageLevel.MEMORY_AND_DISK)
-    m.grades, m.attendance = clean_parsed_grades(grades), clean_parsed_attendance(attendance)
+    # Events are read, moved and parsed once, for the clean rows, the rejected ones and their number.
+    grades = judged_grades(raw.grades).persist(StorageLevel.MEMORY_AND_DISK)
+    attendance = judged_attendance(raw.attendance).persist(StorageLevel.MEMORY_AND_DISK)
+    m.grades, m.attendance = passed_grades(grades), passed_attendance(attendance)
+    # Both summaries and the master are joined with enrollments by term key, so those are kept in that order.
+    m.enrollments = m.enrollments.repartition(*TERM_KEY)
     # A report alone is faster without these tables; here they are at hand.
     m.master = performance_master(m.enrollments, m.aligned_grade_summary, m.aligned_attendance_summary, m.students, m.courses)
     kept = [grades, attendance, *_persisted(m)]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from termwise.operators import cleaning, model, risk_model
 from termwise.plans import incremental
+from termwise.schemas import TERM_KEY
 from termwise.sources.csv_io import read_typed_csv, write_table_csv
 
 
@@ -58,3 +59,22 @@ def test_event_rows_are_moved_before_their_values_are_parsed(spark, capsys):
     dated = events(spark).withColumn("Date", F.concat(F.lit("2024-03-1"), F.col("GradeID") % 9))
     parsed, moved = plan(cleaning.grade_rows(dated, by_course=True), capsys).split("Exchange")
     assert "regexp_extract" in parsed and "regexp_extract" not in moved
+
+
+def test_clean_and_rejected_rows_come_from_one_sorted_move_without_raw_text(spark, capsys):
+    # Made up: repeats, a repeated id, a missing id, and bad scores and dates.
+    odd = events(spark).withColumns({
+        "GradeID": F.when(F.col("GradeID") == 95, 5).when(F.col("GradeID") == 96, None).otherwise(F.col("GradeID")),
+        "Score": F.when(F.col("GradeID") % 11 == 0, "absent").otherwise(F.col("Score")),
+        "Date": F.when(F.col("GradeID") % 13 == 0, "2024-02-30").otherwise(F.col("Date"))})
+    judged = cleaning.judged_grades(odd)
+    assert not {"AssignmentType", "Score", "Date"} & set(judged.columns) and judged.count() == 100
+    assert plan(judged, capsys).count("Exchange") == 1 and plan(judged, capsys).count("Sort ") == 1
+    attendance = cleaning.judged_attendance(spark.createDataFrame([], "AttendanceID long, StudentID long, CourseID string, Date string, AttendanceStatus string"))
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(cleaning.passed_grades(judged)) == rows(cleaning.clean_grades(odd))
+    whole = cleaning._rejected(cleaning.grade_rows(odd, F.col("GradeID").alias("record_id")), cleaning.GRADE_REPEAT_KEY, cleaning._GRADE_CHECKS)
+    assert rows(cleaning.rejected_rows(judged, attendance).drop("source_table")) == rows(whole)
