@@ -74,11 +74,12 @@ def performance_master(enrollments: DataFrame, grade_sum: DataFrame, attendance_
     their attributes, without a separate membership check (and its shuffle).
     Left joins to the summaries keep every enrollment; missing measures stay
     NULL, never 0. The summaries may be aligned or not: a left join only picks
-    matching keys.
+    matching keys. Measures come first, so that enrollments are moved to them
+    before names and other texts make the rows wide.
     """
-    known = enrollments.join(students, "student_id", "inner").join(courses, "course_id", "inner")
-    measured = known.join(grade_sum, TERM_KEY, "left").join(attendance_sum, TERM_KEY, "left")
-    return measured.select(*CLEAN_COLUMNS["master"])
+    measured = enrollments.join(grade_sum, TERM_KEY, "left").join(attendance_sum, TERM_KEY, "left")
+    known = measured.join(students, "student_id", "inner").join(courses, "course_id", "inner")
+    return known.select(*CLEAN_COLUMNS["master"])
 
 
 def letter_for_mean(total, n):

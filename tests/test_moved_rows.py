@@ -1,5 +1,7 @@
 """Large jobs move and store their rows no more often than they have to."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from termwise.operators import cleaning, model, risk_model
@@ -78,3 +80,19 @@ def test_clean_and_rejected_rows_come_from_one_sorted_move_without_raw_text(spar
     assert rows(cleaning.passed_grades(judged)) == rows(cleaning.clean_grades(odd))
     whole = cleaning._rejected(cleaning.grade_rows(odd, F.col("GradeID").alias("record_id")), cleaning.GRADE_REPEAT_KEY, cleaning._GRADE_CHECKS)
     assert rows(cleaning.rejected_rows(judged, attendance).drop("source_table")) == rows(whole)
+
+
+def test_enrollments_meet_their_measures_before_they_get_wide(spark, capsys):
+    term = "student_id long, course_id string, year int, semester int, term_name string"
+    key = (1, "C1", 2024, 1, "Spring")
+    # Made up: one row of each table.
+    enrollments = spark.createDataFrame([(*key, 7, "A", "x")], f"{term}, enrollment_id long, enrollment_grade string, source string")
+    grades = spark.createDataFrame([(*key, 50.0, 2)], f"{term}, average_score double, assessment_count long")
+    sessions = spark.createDataFrame([(*key, 80.0, 5)], f"{term}, attendance_percentage double, class_count long")
+    students = spark.createDataFrame([(1, *"abcdef")], "student_id long, first_name string, last_name string, gender string, date_of_birth string, major string, gpa string")
+    courses = spark.createDataFrame([("C1", *"abcd")], "course_id string, course_name string, department string, credits string, instructor string")
+    master = model.performance_master(enrollments, grades, sessions, students, courses)
+    # Keys of each join, the last join first.
+    keys = re.findall(r"Join \[([^]]*)\]", plan(master, capsys))
+    assert [len(join.split(",")) for join in keys] == [1, 1, 5, 5]
+    assert [(r.enrollment_id, r.average_score, r.class_count, r.major) for r in master.collect()] == [(7, 50.0, 5, "e")]
