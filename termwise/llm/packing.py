@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -36,11 +37,32 @@ from termwise.llm.word_hashes import byte_class, byte_hashes, pieces, text_bytes
 SOLUTIONS, STEPS = 3, 200
 # Bytes of text that a task encodes at once, and parts of text whose ids it remembers.
 ENCODED_BYTES, PARTS_KEPT = 2 << 20, 2_000_000
+# Parts that are encoded as one text, and texts that the tokenizer gets in one call.
+PARTS_AT_ONCE, TEXTS_AT_ONCE = 1000, 20
 
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 _VISIBLE = byte_class((0x21, 0x7E))
 
 
+@lru_cache(maxsize=1)
+def loaded_tokenizer(stated: str):
+    """The tokenizer that a JSON text states, without recognising special tokens. A worker keeps it for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(stated)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Flags of the places in data, end included, where white space follows a visible ASCII character or a letter from À to ÿ (lead byte C3)."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
+    cut[2:-1] |= _SPACE[data[2:]] & (data[:-2] == 0xC3)
+    return cut
+
+
 class PartEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct part once.
 
@@ -51,30 +73,57 @@ class PartEncoder:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        # A byte-level token has one character for each byte that it stands for.
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
         # Names of known parts in order, where each one's ids begin, and how many it has.
-        self.names, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.names, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, names: np.ndarray, parts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        names = np.append(self.names, names)
-        order = np.argsort(names)
-        self.names = names[order]
-        self.first = np.append(self.first, len(self.ids) + np.cumsum(size) - size)[order]
-        self.size = np.append(self.size, size)[order]
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
-
-    def _parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode_ranges(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts data[bounds[n]:bounds[n + 1]] in a row, and how many each has."""
+        ids = [np.zeros(0, np.uint32)]
+        for at in range(0, len(bounds) - 1, TEXTS_AT_ONCE):
+            some = bounds[at:at + TEXTS_AT_ONCE + 1].tolist()
+            texts = [data[a:b].tobytes().decode() for a, b in zip(some, some[1:])]
+            ids += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(ids), np.array(list(map(len, ids[1:])), np.int64)
+
+    def _encode_parts(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_ranges`` of the parts between edges.
+
+        Parts that could follow each other in a text are encoded as one text,
+        which is faster than one by one. The bytes that its tokens stand for
+        tell where each part ends.
+        """
+        apart = ~_cuts(data)[edges]
+        apart[::PARTS_AT_ONCE] = apart[-1] = True
+        ids, _ = self._encode_ranges(data, edges[apart])
+        ends = np.append(0, np.cumsum(self.token_bytes[ids]))
+        last = np.searchsorted(ends, edges)
+        if ends[-1] == len(data) and (ends[last] == edges).all():
+            return ids, np.diff(last)
+        # Some token stands for other bytes than its name says, such as an added one.
+        return self._encode_ranges(data, edges)
+
+    def _learn(self, names: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        length = ends - starts
+        edges = np.append(0, np.cumsum(length))
+        ids, size = self._encode_parts(data[np.repeat(starts - edges[:-1], length) + np.arange(edges[-1])], edges)
+        at = np.searchsorted(self.names, names)
+        self.names = np.insert(self.names, at, names)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.append(self.ids, ids)
+
+    def _parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of each part of the texts among the known ones, and the number of the part with which each text begins (and the last ends)."""
         data, offsets = text_bytes(texts)
-        # Before white space that follows a visible ASCII character or a letter from À to ÿ (lead byte C3).
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
-        cut[2:-1] |= _SPACE[data[2:]] & (data[:-2] == 0xC3)
+        cut = _cuts(data)
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -82,7 +131,7 @@ class PartEncoder:
         if len(self.names) > PARTS_KEPT:
             self._forget()
         new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
-        self._learn(names[new], [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+        self._learn(names[new], data, starts[at[new]], ends[at[new]])
         return np.searchsorted(self.names, names)[part], np.searchsorted(starts, offsets)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +153,7 @@ def _tokenized(shared, window: int, end: int) -> Callable:
     """Whole windows and the rest of each document, as ids of two or four bytes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer = loaded_tokenizer(shared.value)
         encoder, kind = PartEncoder(tokenizer), id_type(tokenizer.get_vocab_size())
         for batch in pieces(batches, "text", ENCODED_BYTES):
             ids, bounds = encoder.encode(batch.column("text"), end)

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -32,6 +33,25 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
+@pytest.mark.parametrize("added", [[], ["é7"]])
+def test_new_parts_of_texts_are_encoded_together(added):
+    tokenizer = packing.loaded_tokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    tokenizer = type(tokenizer).from_str(tokenizer.to_str())
+    tokenizer.add_tokens(added)
+    given = []
+
+    def encode(texts, **options):
+        given.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    texts = [*ODD, *(" ".join(f"{'é' * (n % 3)}{n}x" for n in range(at, at + 1000)) for at in range(0, 5000, 1000))]
+    encoder = packing.PartEncoder(SimpleNamespace(get_vocab=tokenizer.get_vocab, encode_batch_fast=encode))
+    ids, bounds = encoder.encode(pa.array(texts), 0)
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
+    assert added or len(given) < 100
+
+
 @pytest.mark.parametrize("window", [64, 100])
 def test_packed_pieces_hold_every_token_once_without_padding(docs, window):
     from tokenizers import Tokenizer
