@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termwise.llm.packing import ENCODED_BYTES, PartEncoder
+from termwise.llm.packing import ENCODED_BYTES, PartEncoder, loaded_tokenizer
 from termwise.llm.word_hashes import pieces
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -49,16 +49,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     Byte-level tokenizers encode each distinct part of the texts once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        stated = file.read()
+    shared, by_part = docs.sparkSession.sparkContext.broadcast(stated), _counts_by_part(json.loads(stated))
     name = version or os.path.basename(tokenizer_file).rpartition(".")[0]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        encoder = PartEncoder(tokenizer) if _counts_by_part(json.loads(shared.value)) else None
+        tokenizer = loaded_tokenizer(shared.value)
+        encoder = PartEncoder(tokenizer) if by_part else None
         for batch in pieces(batches, "text", ENCODED_BYTES if encoder else 1 << 19):
             if encoder:
                 counts = encoder.lengths(batch.column("text"))

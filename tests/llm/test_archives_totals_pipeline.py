@@ -3,14 +3,17 @@
 import gzip
 import os
 import uuid
+from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from termwise.llm import near_duplicates, queries, token_counts, warc
+from termwise.llm import near_duplicates, packing, queries, token_counts, warc
 
 
 def test_pages_survive_archives(spark, tmp_path):
@@ -78,6 +81,20 @@ def test_tokens_of_odd_texts(documents):
     assert found.where("tokens > 1").count() == 2
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
+def test_tokenizer_holds_few_parts_at_once():
+    tokenizer, most = packing.loaded_tokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()), []
+
+    def encode(texts, **options):
+        most.append(sum(map(len, texts)))
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = packing.PartEncoder(SimpleNamespace(get_vocab=tokenizer.get_vocab, encode_batch_fast=encode))
+    text = " ".join(f"{n}x" for n in range(100_000))
+    assert encoder.lengths(pa.array([text])).tolist() == [len(tokenizer.encode(text, add_special_tokens=False).ids)]
+    assert max(most) < len(text) / 4
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
 def test_totals_after_all_batches_are_those_of_the_table(documents, spark, tmp_path, monkeypatch):
     docs = documents(*[(i or None, None if i == 7 else f"word{i} and {i * i} more", f"s{i % 3}") for i in range(80)])
