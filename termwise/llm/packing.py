@@ -55,6 +55,14 @@ def loaded_tokenizer(stated: str):
     return tokenizer
 
 
+def token_sizes(tokenizer) -> np.ndarray:
+    """How many bytes each token of a byte-level tokenizer stands for, by id: one for each character of its name."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Flags of the places in data, end included, where white space follows a visible ASCII character or a letter from À to ÿ (lead byte C3)."""
     cut = np.zeros(len(data) + 1, bool)
@@ -68,15 +76,12 @@ class PartEncoder:
 
     Such tokenizers never put white space after another character into one
     token, so texts are cut there. Parts are remembered from one call to the
-    next, up to some PARTS_KEPT.
+    next, up to some PARTS_KEPT. With the ``token_sizes`` of the tokenizer, new
+    parts are encoded together, which is faster.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-        # A byte-level token has one character for each byte that it stands for.
-        vocabulary = tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    def __init__(self, tokenizer, sizes: np.ndarray | None = None):
+        self.tokenizer, self.token_bytes = tokenizer, sizes
         self._forget()
 
     def _forget(self) -> None:
@@ -100,6 +105,8 @@ class PartEncoder:
         which is faster than one by one. The bytes that its tokens stand for
         tell where each part ends.
         """
+        if self.token_bytes is None:
+            return self._encode_ranges(data, edges)
         apart = ~_cuts(data)[edges]
         apart[::PARTS_AT_ONCE] = apart[-1] = True
         ids, _ = self._encode_ranges(data, edges[apart])
@@ -154,7 +161,7 @@ def _tokenized(shared, window: int, end: int) -> Callable:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = loaded_tokenizer(shared.value)
-        encoder, kind = PartEncoder(tokenizer), id_type(tokenizer.get_vocab_size())
+        encoder, kind = PartEncoder(tokenizer, token_sizes(tokenizer)), id_type(tokenizer.get_vocab_size())
         for batch in pieces(batches, "text", ENCODED_BYTES):
             ids, bounds = encoder.encode(batch.column("text"), end)
             total = np.diff(bounds)

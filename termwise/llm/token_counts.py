@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termwise.llm.packing import ENCODED_BYTES, PartEncoder, loaded_tokenizer
+from termwise.llm.packing import ENCODED_BYTES, PartEncoder, loaded_tokenizer, token_sizes
 from termwise.llm.word_hashes import pieces
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = loaded_tokenizer(shared.value)
-        encoder = PartEncoder(tokenizer) if by_part else None
+        encoder = PartEncoder(tokenizer, token_sizes(tokenizer)) if by_part else None
         for batch in pieces(batches, "text", ENCODED_BYTES if encoder else 1 << 19):
             if encoder:
                 counts = encoder.lengths(batch.column("text"))

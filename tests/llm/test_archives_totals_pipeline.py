@@ -89,7 +89,7 @@ def test_tokenizer_holds_few_parts_at_once():
         most.append(sum(map(len, texts)))
         return tokenizer.encode_batch_fast(texts, **options)
 
-    encoder = packing.PartEncoder(SimpleNamespace(get_vocab=tokenizer.get_vocab, encode_batch_fast=encode))
+    encoder = packing.PartEncoder(SimpleNamespace(encode_batch_fast=encode), packing.token_sizes(tokenizer))
     text = " ".join(f"{n}x" for n in range(100_000))
     assert encoder.lengths(pa.array([text])).tolist() == [len(tokenizer.encode(text, add_special_tokens=False).ids)]
     assert max(most) < len(text) / 4

@@ -45,7 +45,7 @@ def test_new_parts_of_texts_are_encoded_together(added):
         return tokenizer.encode_batch_fast(texts, **options)
 
     texts = [*ODD, *(" ".join(f"{'é' * (n % 3)}{n}x" for n in range(at, at + 1000)) for at in range(0, 5000, 1000))]
-    encoder = packing.PartEncoder(SimpleNamespace(get_vocab=tokenizer.get_vocab, encode_batch_fast=encode))
+    encoder = packing.PartEncoder(SimpleNamespace(encode_batch_fast=encode), packing.token_sizes(tokenizer))
     ids, bounds = encoder.encode(pa.array(texts), 0)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
